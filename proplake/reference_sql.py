@@ -1,0 +1,5 @@
+"""DuckDB SQL that states what some jobs return, used to test them.
+
+Each entry reads the input tables as views under their own names."""
+
+ORACLES: dict[str, str] = {}
