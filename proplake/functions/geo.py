@@ -87,3 +87,36 @@ def nearest_city(lat: Column, lon: Column, cities=lookups.CITIES,
             win["prestigious"].alias("is_nearby_city_prestigious"),
         ),
     )
+
+
+def with_nearest_city(df, lat: str, lon: str, out: str = "near", cities=lookups.CITIES,
+                      prestige_radius_km: float = lookups.PRESTIGE_RADIUS_KM,
+                      radius_km: float = lookups.EARTH_RADIUS_KM):
+    """``nearest_city`` as staged projections: the 45 distances are computed
+    once per row, then the winner is picked from them."""
+    la1 = F.radians(F.col(lat))
+    lo1 = F.radians(F.col(lon))
+
+    def dist(c):
+        la2 = F.radians(c["lat"])
+        lo2 = F.radians(c["lon"])
+        a = F.pow(F.sin((la2 - la1) / 2), 2) + F.cos(la1) * F.cos(la2) * F.pow(F.sin((lo2 - lo1) / 2), 2)
+        km = F.lit(radius_km) * 2 * F.atan2(F.sqrt(a), F.sqrt(1 - a))
+        return F.struct(round_half_even(km, 1).alias("km"), c["ord"].alias("ord"),
+                        c["city"].alias("city"), c["prestigious"].alias("prestigious"))
+
+    valid = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    staged = df.withColumn("_scored", F.when(valid, F.transform(_cities_literal(cities), dist)))
+    staged = staged.withColumns({
+        "_best": F.array_min("_scored"),
+        "_plain": F.array_min(F.filter("_scored", lambda x: x["prestigious"] == 0)),
+    })
+    b = F.col("_best")
+    win = F.when((b["prestigious"] == 1) & (b["km"] > prestige_radius_km), F.col("_plain")).otherwise(b)
+    staged = staged.withColumn("_win", win)
+    w = F.col("_win")
+    return staged.withColumn(out, F.when(valid, F.struct(
+        w["city"].alias("nearby_city"),
+        w["km"].alias("km_from_nearby_city"),
+        w["prestigious"].cast("int").alias("is_nearby_city_prestigious"),
+    ))).drop("_scored", "_best", "_plain", "_win")

@@ -116,3 +116,47 @@ def variant_strict_int(v: Column, path: str) -> Column:
 def variant_strict_int_failed(v: Column, path: str) -> Column:
     kind = variant_kind(v, path)
     return ~kind.isin("missing", "null") & variant_strict_int(v, path).isNull()
+
+
+# ---- JSON leaves already extracted as VARIANT columns ---------------------------
+
+def leaf_kind(leaf: Column) -> Column:
+    """Kind of an extracted VARIANT leaf (see ``variant_kind``)."""
+    schema = F.schema_of_variant(leaf)
+    return (
+        F.when(leaf.isNull(), F.lit("missing"))
+        .when(F.is_variant_null(leaf), F.lit("null"))
+        .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("int"))
+        .when(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT"), F.lit("float"))
+        .when(schema == "STRING", F.lit("string"))
+        .when(schema == "BOOLEAN", F.lit("boolean"))
+        .when(schema.startswith("OBJECT"), F.lit("object"))
+        .when(schema.startswith("ARRAY"), F.lit("array"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def leaf_double(leaf: Column, kind: Column) -> Column:
+    return (
+        F.when(kind.isin("int", "float"), F.try_variant_get(leaf, "$", "double"))
+        .when(kind == "string", decimal_text(F.try_variant_get(leaf, "$", "string")))
+    )
+
+
+def leaf_strict_int(leaf: Column, kind: Column) -> Column:
+    return (
+        F.when(kind == "int", F.try_variant_get(leaf, "$", "bigint").try_cast("int"))
+        .when(kind == "float", F.try_variant_get(leaf, "$", "double").try_cast("int"))
+        .when(kind == "string", strict_int(F.try_variant_get(leaf, "$", "string")))
+    )
+
+
+def leaf_int(leaf: Column, kind: Column) -> Column:
+    return (
+        F.when(kind == "int", F.try_variant_get(leaf, "$", "bigint").try_cast("int"))
+        .when(kind == "string", integer_text(F.try_variant_get(leaf, "$", "string")))
+    )
+
+
+def leaf_string(leaf: Column, kind: Column) -> Column:
+    return F.when(kind == "string", F.try_variant_get(leaf, "$", "string"))

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proplake import lookups
-from proplake.functions.geo import nearest_city as _nearest_city
+from proplake.functions.geo import with_nearest_city
 from proplake.functions.geo import province as _province
 from proplake.functions.geo import region as _region
 from proplake.functions.markup import markup
@@ -231,9 +231,8 @@ def classify_type(spark: SparkSession, tables: str) -> DataFrame:
 def extract_epc_a(spark: SparkSession, tables: str) -> DataFrame:
     bodies = _bodies(spark, tables, "a")
     text = tf.text_fields(bodies).select("capture_id", "meta_description")
-    blocks = jsonld.page_blocks(bodies).select(
-        "capture_id", jsonld.core_fields(F.col("blocks")).alias("c"),
-        jsonld.block_of(F.col("blocks"), "House", "Apartment").alias("prop"))
+    blocks = jsonld.with_core_fields(jsonld.page_blocks(bodies)).select(
+        "capture_id", "c", jsonld.block_of(F.col("blocks"), "House", "Apartment").alias("prop"))
     return blocks.filter(F.col("prop").isNotNull()).join(text, "capture_id").select(
         "capture_id", tf.epc_a(F.col("meta_description"), F.col("c.description")).alias("epc_score"))
 
@@ -301,13 +300,16 @@ def route_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, tables: str) -> DataFrame:
-    routed = _routed(spark, tables, "a").select(F.lit("a").alias("source"), "reason").unionByName(
-        _routed(spark, tables, "b").select(F.lit("b").alias("source"), "reason"))
-    per = routed.groupBy("source").agg(F.count(F.lit(1)).alias("_resolved"))
-    counts = routed.filter(F.col("reason").isNotNull()).groupBy("source", "reason").agg(
-        F.count(F.lit(1)).alias("rejects"))
-    return counts.join(per, "source").select(
-        "source", "reason", "rejects", (F.col("rejects") / F.col("_resolved")).alias("share"))
+    out = None
+    for source in ("a", "b"):
+        routed = _routed(spark, tables, source).select("reason")
+        agg = routed.groupBy("reason").agg(F.count(F.lit(1)).alias("rejects"))
+        with_total = agg.withColumn("_resolved", F.sum("rejects").over(Window.partitionBy()))
+        part = with_total.filter(F.col("reason").isNotNull()).select(
+            F.lit(source).alias("source"), "reason", "rejects",
+            (F.col("rejects") / F.col("_resolved")).alias("share"))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 # ---- listing files --------------------------------------------------------------
@@ -349,8 +351,7 @@ def postal_province(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_city(spark: SparkSession, tables: str) -> DataFrame:
     pts = _typed_lines(spark, tables).select("latitude", "longitude").filter(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).distinct()
-    return pts.select("latitude", "longitude", _nearest_city(F.col("latitude"), F.col("longitude")).alias("n")) \
-        .select("latitude", "longitude", "n.*")
+    return with_nearest_city(pts, "latitude", "longitude", "n").select("latitude", "longitude", "n.*")
 
 
 def dedup_export_listings(spark: SparkSession, tables: str, out_dir: str | None = None,

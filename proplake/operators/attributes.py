@@ -4,7 +4,7 @@ Two shapes share one set of rules (``rule_value``):
 
 * the long tables (``detail_rows`` .. ``pivot_attributes``) that audit each
   step on its own, and
-* ``page_attributes``, which applies the same dictionary and typing rules to
+* ``with_page_attributes``, which applies the same dictionary and typing rules to
   each page's attribute array in place, so the listing jobs pivot without a
   shuffle or a join back to the page.
 """
@@ -134,21 +134,21 @@ def _dictionary_map(labels):
     return F.create_map(*flat)
 
 
-def page_attributes(source: str, entries: Column, labels, columns) -> Column:
-    """Map, type and pivot one page's attribute array in place.
+def with_page_attributes(df: DataFrame, source: str, entries: str, labels, columns, out: str = "attrs") -> DataFrame:
+    """Map, type and pivot each page's attribute array in place.
 
-    ``entries`` is an array of struct(label, raw[, has_p]).  Returns
-    struct(<column>..., first_issue) where first_issue is, in document order,
-    the first known label without a value element ('bad_markup') or value
-    breaking its rule ('bad_number')."""
+    ``entries`` names an array of struct(label, raw[, has_p]).  Adds struct
+    ``out`` with one field per label column (the last row of that column on
+    the page wins) and ``first_issue``: in document order, the first known
+    label without a value element ('bad_markup') or value breaking its rule
+    ('bad_number').  The typed array is built once, in its own projection."""
     dmap = _dictionary_map(labels)
     src = F.lit(source)
     has_p_field = source == "a"
     known = F.filter(
         F.transform(
-            entries,
-            lambda e, i: F.struct(
-                i.alias("pos"),
+            F.col(entries),
+            lambda e: F.struct(
                 F.try_element_at(dmap, e["label"]).alias("d"),
                 e["raw"].alias("raw"),
                 (e["has_p"] if has_p_field else F.lit(True)).alias("has_p"),
@@ -159,20 +159,19 @@ def page_attributes(source: str, entries: Column, labels, columns) -> Column:
     typed = F.transform(
         known,
         lambda x: F.struct(
-            x["pos"].alias("pos"), x["d"]["column_name"].alias("column_name"), x["has_p"].alias("has_p"),
+            x["d"]["column_name"].alias("column_name"), x["has_p"].alias("has_p"),
             rule_value(src, x["d"]["rule"], x["raw"]).alias("v"),
         ),
     )
+    staged = df.withColumn("_typed", typed)
+    t = F.col("_typed")
     issues = F.filter(
-        F.transform(
-            typed,
-            lambda x: F.when(~x["has_p"], F.lit("bad_markup")).when(x["v"]["failed"], F.lit("bad_number")),
-        ),
+        F.transform(t, lambda x: F.when(~x["has_p"], F.lit("bad_markup")).when(x["v"]["failed"], F.lit("bad_number"))),
         lambda r: r.isNotNull(),
     )
-    fields = []
-    for c in columns:
-        last = F.try_element_at(F.filter(typed, lambda x, c=c: x["column_name"] == c), F.lit(-1))
-        fields.append(_typed(c, last["v"]).alias(c))
+    def last_of(c):
+        return F.try_element_at(F.filter(t, lambda x: x["column_name"] == c), F.lit(-1))
+
+    fields = [_typed(c, last_of(c)["v"]).alias(c) for c in columns]
     fields.append(F.try_element_at(issues, F.lit(1)).alias("first_issue"))
-    return F.struct(*fields)
+    return staged.withColumn(out, F.struct(*fields)).drop("_typed")
