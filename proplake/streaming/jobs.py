@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from proplake import schema
 from proplake.operators import attempts, discovery, listing_files
@@ -181,7 +182,8 @@ def incremental_ingest(spark: SparkSession, tables: str, out_dir: str | None = N
         slim = batch.withColumn("html", F.when(F.col("status") == 200, F.col("html")))
         slim.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch={batch_id}"))
         touched = batch.select("source", "url").distinct()
-        log = spark.read.schema(schema.DETAIL_FETCHES.add("batch", "int")).parquet(log_dir).filter(
+        log_schema = T.StructType(schema.DETAIL_FETCHES.fields + [T.StructField("batch", T.IntegerType())])
+        log = spark.read.schema(log_schema).parquet(log_dir).filter(
             F.col("batch") <= batch_id).drop("batch")
         rows = log.join(touched, ["source", "url"], "left_semi")
         for source, route in (("a", route_site_a), ("b", route_site_b)):
