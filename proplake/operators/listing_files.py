@@ -50,13 +50,32 @@ def typed_value(v: Column, key: str, dtype) -> Column:
     return F.when(kind == "string", F.try_variant_get(v, path, "string"))
 
 
+def with_leaves(parsed: DataFrame, keys=LISTING_COLUMNS) -> DataFrame:
+    """Adds ``_l<i>`` (the VARIANT value of key i) and ``_k<i>`` (its kind) in
+    two projections, so each key is looked up once and generated code stays
+    small."""
+    staged = parsed.withColumns({
+        f"_l{i}": F.try_variant_get(F.col("v"), _path(k), "variant") for i, k in enumerate(keys)})
+    return staged.withColumns({f"_k{i}": V.leaf_kind(F.col(f"_l{i}")) for i in range(len(keys))})
+
+
+def _leaf_typed(i: int, dtype) -> Column:
+    leaf, kind = F.col(f"_l{i}"), F.col(f"_k{i}")
+    t = dtype.simpleString()
+    if t == "int":
+        return V.leaf_int(leaf, kind)
+    if t == "double":
+        return V.leaf_double(leaf, kind)
+    return V.leaf_string(leaf, kind)
+
+
 def scan_listing_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(listings, bad_lines): typed 34-column rows with line_id and file, in
     append order, and the lines that are not one JSON object."""
     parsed = parse_lines(lines)
-    good = parsed.filter("valid").select(
+    good = with_leaves(parsed.filter("valid")).select(
         "line_id", "file",
-        *[typed_value(F.col("v"), name, t).alias(name) for name, t in LISTING_FIELDS],
+        *[_leaf_typed(i, t).alias(name) for i, (name, t) in enumerate(LISTING_FIELDS)],
     )
     bad = parsed.filter(~F.col("valid")).select("line_id", "file", "line")
     return good, bad
@@ -83,14 +102,12 @@ def listing_field_profile(lines: DataFrame) -> DataFrame:
     """Per file and schema key: lines, missing, nulls, numbers, strings,
     numeric_strings, other, bad_lines.  One aggregation per file (partially
     aggregated per task), then unpivoted."""
-    parsed = parse_lines(lines)
-    v = F.col("v")
+    parsed = with_leaves(parse_lines(lines))
     valid = F.col("valid")
     aggs = [F.count_if(valid).alias("lines"), F.count_if(~valid).alias("bad_lines")]
-    for key in LISTING_COLUMNS:
-        path = _path(key)
-        kind = V.variant_kind(v, path)
-        s = F.try_variant_get(v, path, "string")
+    for i, key in enumerate(LISTING_COLUMNS):
+        kind = F.col(f"_k{i}")
+        s = F.when(kind == "string", F.try_variant_get(F.col(f"_l{i}"), "$", "string"))
         aggs.append(F.struct(
             F.count_if(valid & (kind == "missing")).alias("missing"),
             F.count_if(valid & (kind == "null")).alias("nulls"),

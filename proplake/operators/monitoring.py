@@ -134,3 +134,23 @@ def locale_variant_listings(urls: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("int").alias("n_variants"), F.array_sort(F.collect_list("url")).alias("urls"))
         .filter(F.col("n_variants") >= 2)
     )
+
+
+# The same results stated as DuckDB SQL over the input tables, for tests.
+MOST_RETRIED_URLS_SQL = """
+WITH d AS (SELECT DISTINCT ON (capture_id) * FROM detail_fetches ORDER BY capture_id),
+per AS (
+  SELECT source, url, count(*) AS fetches,
+         count(*) FILTER (WHERE status IN (429, 503)) AS throttled, max(attempt) AS max_attempt
+  FROM d GROUP BY source, url
+)
+SELECT CAST(row_number() OVER (ORDER BY fetches DESC, url, source) AS INTEGER) AS rank,
+       source, url, fetches, throttled, max_attempt
+FROM per
+QUALIFY rank <= 20
+"""
+
+CANONICAL_URLS_SQL = """
+SELECT DISTINCT url, replace(replace(url, '/fr/', '/en/'), '/nl/', '/en/') AS property_id
+FROM detail_fetches WHERE source = 'a'
+"""
