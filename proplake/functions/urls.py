@@ -48,3 +48,28 @@ def clean_logged_url(url: Column) -> Column:
     white space; empty results become NULL."""
     cleaned = F.regexp_replace(F.regexp_replace(url, r"\r+$", ""), r"(?U)^\s+|\s+$", "")
     return F.nullif(cleaned, F.lit(""))
+
+
+# The same results stated as DuckDB SQL over detail_fetches, for tests.
+URL_PATH_FIELDS_SQL = """
+WITH u AS (SELECT DISTINCT url, string_split(url, '/') AS s FROM detail_fetches WHERE source = 'a'),
+f AS (
+  SELECT url, s,
+         CASE WHEN len(s) >= 8 AND regexp_full_match(s[8], '\\s*[+-]?[0-9]+\\s*')
+              THEN TRY_CAST(trim(s[8]) AS INTEGER) END AS pc
+  FROM u
+)
+SELECT url,
+       CASE WHEN len(s) >= 9 AND pc IS NOT NULL THEN s[6] END AS property_subtype,
+       CASE WHEN len(s) >= 9 AND pc IS NOT NULL THEN pc END AS postal_code,
+       CASE WHEN len(s) >= 9 AND pc IS NOT NULL THEN s[9] END AS city,
+       NOT (len(s) >= 9 AND pc IS NOT NULL) AS bad_url
+FROM f
+"""
+
+LOCALE_VARIANTS_SQL = """
+WITH u AS (SELECT DISTINCT url FROM detail_fetches WHERE source = 'a')
+SELECT replace(replace(url, '/fr/', '/en/'), '/nl/', '/en/') AS property_id,
+       CAST(count(*) AS INTEGER) AS n_variants, list_sort(list(url)) AS urls
+FROM u GROUP BY 1 HAVING count(*) >= 2
+"""
