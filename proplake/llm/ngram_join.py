@@ -13,11 +13,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proplake.llm.components import components
-from proplake.llm.tables import kept
+from proplake.llm.tables import kept, may_hold, member_filter
 from proplake.llm.words import blocks, distinct_per_text, mix, shingles, split_words
 
 FRAGMENTS = 8
@@ -64,7 +64,7 @@ def _repeated(size: int) -> Callable:
 
 
 def _prefixes(size: int, percent: int, frequent) -> Callable:
-    """(gram, doc_id, n_shingles) of the n-grams of which similar documents must share one.
+    """(gram, doc_id, n_shingles, place) of the n-grams of which similar documents must share one.
 
     Documents that link miss at most (100 - percent) % of each other's n-grams,
     so one more than that, from the start of the global order, is enough.
@@ -88,24 +88,30 @@ def _prefixes(size: int, percent: int, frequent) -> Callable:
                 part = slice(first[i], first[i + 1])
                 grams[part] = grams[part][np.argsort(order[part], kind="stable")]
             wanted = n - -(-n * percent // 100) + 1
-            take = alone[owner] & (np.arange(len(grams)) - first[owner] < wanted[owner])
+            place = np.arange(len(grams)) - first[owner]
+            take = alone[owner] & (place < wanted[owner])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(grams[take].view(np.int64)),
                     pa.array(ids[owner[take]], pa.int64()),
                     pa.array(n[owner[take]], pa.int64()),
+                    pa.array(place[take], pa.int64()),
                 ],
-                ["gram", "doc_id", "n_shingles"],
+                ["gram", "doc_id", "n_shingles", "place"],
             )
 
     return run
 
 
-def _fragments(size: int) -> Callable:
-    """(doc_id, fragment, grams): each document's set, cut at fixed places of the order."""
+def _fragments(size: int, wanted) -> Callable:
+    """(doc_id, fragment, grams): the sets of documents that `wanted` lets pass, cut at fixed places of the order."""
+
+    def chosen(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(wanted.value, batch.column("doc_id").to_numpy(zero_copy_only=False))))
 
     def run(batches):
-        for ids, grams, first in _sets(batches, size):
+        for ids, grams, first in _sets(chosen(batches), size):
             n = np.diff(first)
             fragment = (grams >> np.uint64(61)).astype(np.int64)
             key = np.repeat(np.arange(len(n)), n) * FRAGMENTS + fragment
@@ -123,8 +129,30 @@ def _fragments(size: int) -> Callable:
     return run
 
 
-def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, n_a, b, n_b) whose overlaps, summed over the fragments, suffice."""
+def _near(x: str, y: str, percent: int) -> Column:
+    """Whether an n-gram of documents x and y can be the first of enough that they share.
+
+    Those that follow it in either set bound the overlap.  The first common
+    n-gram of documents that link always passes, so nothing is lost.
+    """
+    n_x, n_y = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    most = F.least(n_x - F.col(f"{x}.place"), n_y - F.col(f"{y}.place"))
+    return most * (100 + percent) >= (n_x + n_y) * percent
+
+
+def _pairs(matches: DataFrame) -> DataFrame:
+    """Distinct pairs (a, n_a, b, n_b), a < b, of rows that hold two documents x and y."""
+    x, y = F.struct("x.doc_id", "x.n_shingles"), F.struct("y.doc_id", "y.n_shingles")
+    ends = matches.select(F.least(x, y).alias("low"), F.greatest(x, y).alias("high"))
+    return ends.select(
+        F.col("low.doc_id").alias("a"), F.col("low.n_shingles").alias("n_a"), F.col("high.doc_id").alias("b"), F.col("high.n_shingles").alias("n_b")
+    ).distinct()
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose overlaps, summed over the fragments, suffice."""
+    wanted = member_filter(pairs.select("a").union(pairs.select("b")))
+    fragments = docs.mapInArrow(_fragments(size, wanted), "doc_id bigint, fragment int, grams array<bigint>")
     side = lambda name: fragments.select(F.col("doc_id").alias(name), "fragment", F.col("grams").alias(f"grams_{name}"))
     return (
         pairs.join(side("a"), "a")
@@ -134,7 +162,7 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
         .groupBy("a", "b", "n_a", "n_b")
         .agg(F.sum("n").alias("n_shared"))
         .where(F.col("n_shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("n_shared")) * percent)
-        .select("a", "b", "n_shared")
+        .select("a", "b")
     )
 
 
@@ -163,53 +191,32 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75, frequen
     top = top.sort_values("gram")
     last = spark.sparkContext.broadcast((top["gram"].to_numpy(), top["rank"].to_numpy()))
 
-    prefixes = docs.mapInArrow(_prefixes(size, percent, last), "gram bigint, doc_id bigint, n_shingles bigint")
+    prefixes = docs.mapInArrow(_prefixes(size, percent, last), "gram bigint, doc_id bigint, n_shingles bigint, place bigint")
     together = Window.partitionBy("gram")
     shared = prefixes.withColumn("documents", F.count("*").over(together)).where("documents > 1").drop("documents")
     shared = kept(shared.join(first.select(F.col("a").alias("doc_id")), "doc_id"))
-    fragments = kept(
-        docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-            _fragments(size), "doc_id bigint, fragment int, grams array<bigint>"
-        )
-    )
 
-    near = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
-    heads = shared.groupBy("gram").agg(F.min(F.struct("doc_id", "n_shingles")).alias("head"))
-    stars = (
-        shared.join(heads, "gram")
-        .select(F.col("head.doc_id").alias("a"), F.col("head.n_shingles").alias("n_a"), F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"))
-        .where("a < b")
-        .where(near(F.col("n_a"), F.col("n_b")))
-        .distinct()
-    )
-    links = kept(_linked(stars, fragments, percent))
+    # First compare each n-gram's documents with the one that has it earliest,
+    # which in a group of edited copies is the one with the fewest edits.
+    heads = shared.groupBy("gram").agg(F.min(F.struct("place", "doc_id", "n_shingles")).alias("y"))
+    stars = shared.alias("x").join(heads, "gram").where("x.doc_id <> y.doc_id").where(_near("x", "y", percent))
+    stars = kept(_pairs(stars))
+    links = kept(_linked(docs, stars, size, percent))
 
     # What is left are links between different groups.  In each n-gram's list,
     # the group with most documents is only compared with the others.
     group = components(links)
-    member = kept(
-        shared.join(group, shared["doc_id"] == group["node"], "left").select(
-            "gram", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")
-        )
+    member = shared.join(group, shared["doc_id"] == group["node"], "left").select(
+        *shared.columns, F.coalesce("component", "doc_id").alias("group")
     )
     sizes = member.groupBy("gram", "group").agg(F.count("*").alias("n"))
     most = sizes.groupBy("gram").agg(F.max(F.struct("n", "group")).alias("most"), F.count("*").alias("groups")).where("groups > 1")
-    open_lists = member.join(most.select("gram", F.col("most.group").alias("largest")), "gram")
-    others = open_lists.where(F.col("group") != F.col("largest"))
-    x, y = others.alias("x"), open_lists.alias("y")
-    rest = (
-        x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") != F.col("y.group")) & near(F.col("x.n_shingles"), F.col("y.n_shingles")))
-        .select(
-            F.least("x.doc_id", "y.doc_id").alias("a"),
-            F.greatest("x.doc_id", "y.doc_id").alias("b"),
-            F.when(F.col("x.doc_id") < F.col("y.doc_id"), F.col("x.n_shingles")).otherwise(F.col("y.n_shingles")).alias("n_a"),
-            F.when(F.col("x.doc_id") < F.col("y.doc_id"), F.col("y.n_shingles")).otherwise(F.col("x.n_shingles")).alias("n_b"),
-        )
-        .distinct()
-        .join(stars.select("a", "b"), ["a", "b"], "left_anti")
-    )
-    links = links.select("a", "b").union(_linked(rest, fragments, percent).select("a", "b")).union(copies.where("a <> b"))
-    links = kept(links)
+    mixed = kept(member.join(most.select("gram", F.col("most.group").alias("largest")), "gram"))
+    other = mixed.where(F.col("group") != F.col("largest"))
+    across = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") != F.col("y.group"))
+    rest = _pairs(other.alias("x").join(mixed.alias("y"), across & _near("x", "y", percent)))
+    rest = kept(rest.join(stars, ["a", "b"], "left_anti"))
+    links = kept(links.union(_linked(docs, rest, size, percent)).union(copies.where("a <> b")))
     ends = links.select(F.col("a").alias("node")).union(links.select(F.col("b").alias("node")))
     group = components(links).join(ends.groupBy("node").agg(F.count("*").alias("n_links")), "node")
     return described.join(group, described["doc_id"] == group["node"], "left").select(
