@@ -68,3 +68,14 @@ def may_hold(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which of the values may be members; never false for a member."""
     at = bit_places(values)
     return (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 > 0
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in `ids`; the others go before anything is shuffled."""
+    wanted = member_filter(ids.select("doc_id"))
+
+    def chosen(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(wanted.value, batch.column("doc_id").to_numpy(zero_copy_only=False))))
+
+    return rows.where("doc_id is not null").mapInArrow(chosen, rows.schema).join(ids.select("doc_id"), "doc_id", "left_semi")
