@@ -11,7 +11,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from struct import pack
 
 import numpy as np
@@ -24,9 +24,11 @@ from tokenizers import Tokenizer
 from proplake.llm.words import blocks
 
 #: Remembered encodings and fits of a Python worker, at most.
-REMEMBERED = 500_000
-#: What the vocabulary's own split pattern finds in lower-case printable ASCII text.
-ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
+REMEMBERED = 200_000
+#: Chunks of printable ASCII and Latin-1 letters, and the words that the
+#: vocabulary's own split pattern finds in them once they are in lower case.
+LATIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
 
 class Vocabulary:
@@ -39,8 +41,10 @@ class Vocabulary:
         self.ids: dict[str, int] = model["vocab"]
         self.rank = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
         self.longest = max(map(len, self.ids))
-        library = Tokenizer.from_str(definition)
-        self.normalize, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        self.definition = definition
+        self.made: dict[str, list[tuple[str, str]]] = {}
+        for pair in self.rank:
+            self.made.setdefault("".join(pair), []).append(pair)
         self.special = {x["content"]: x["id"] for x in content["added_tokens"]}
         self.special_parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.texts = [""] * (max([*self.ids.values(), *self.special.values()]) + 1)
@@ -49,10 +53,9 @@ class Vocabulary:
         self.fitting: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
-    def merged(self, symbols: list[str]) -> list[str]:
-        """The symbols after all merges, the earliest learned first."""
-        symbols = list(symbols)
-        while len(symbols) > 1:
+    def merged(self, symbols: list[str], until: int = 1) -> list[str]:
+        """The symbols after all merges, the earliest learned first, or until so many are left."""
+        while len(symbols) > until:
             best = min(zip(symbols, symbols[1:]), key=lambda pair: self.rank.get(pair, len(self.rank)))
             if best not in self.rank:
                 break
@@ -73,14 +76,40 @@ class Vocabulary:
             return [*token[:-1], token[-1] + self.end]
         return list(token)
 
+    def parts(self, token: str) -> tuple[str, str] | None:
+        """The two tokens whose merge makes this one; None for a single symbol."""
+        pairs = self.made.get(token)
+        if pairs and len(pairs) > 1:
+            made = self.merged(self.symbols(token), until=2)
+            self.made[token] = pairs = [tuple(made)] if len(made) == 2 else pairs[:1]
+        return pairs[0] if pairs else None
+
+    def apart(self, left: str, right: str) -> bool:
+        """Whether no merge ever spans the border between two neighbouring tokens.
+
+        Their merges are undone one by one, the latest first.  At each step, the
+        pieces at the border must not have had an earlier merge of their own.
+        Equal merges go from left to right.
+        """
+        rank, undone = self.rank, float("inf")
+        while True:
+            if rank.get((left, right), undone) < undone:
+                return False
+            of_left, of_right = self.parts(left), self.parts(right)
+            when_left, when_right = rank.get(of_left, -1), rank.get(of_right, -1)
+            if of_left and when_left > when_right:
+                left, undone = of_left[1], when_left
+            elif of_right:
+                right, undone = of_right[0], when_right + 0.5
+            else:
+                return True
+
     def fits(self, left: str, right: str) -> bool:
-        """Whether the two tokens stay apart when they follow each other; after "", whether the token is ever made."""
-        found = self.fitting.get((left, right))
-        if found is None:
-            if len(self.fitting) > REMEMBERED:
-                self.fitting.clear()
-            found = self.merged([*self.symbols(left), *self.symbols(right)]) == ([left, right] if left else [right])
-            self.fitting[left, right] = found
+        """Whether the two tokens stay as they are when they follow each other; after "", whether the token is ever made."""
+        if len(self.fitting) > REMEMBERED:
+            self.fitting.clear()
+        found = self.fits("", right) and self.apart(left, right) if left else self.merged(self.symbols(right)) == [right]
+        self.fitting[left, right] = found
         return found
 
     def last_token(self, word: str, size: int, before: list[str], end: str) -> str:
@@ -98,27 +127,31 @@ class Vocabulary:
                     return token
         raise ValueError(f"the vocabulary lacks a symbol of {word!r}")
 
-    def encode_words(self, words: set[str]) -> dict[str, list[int]]:
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """The token ids of each word, by a depth-first walk over the trie of the words."""
-        out: dict[str, list[int]] = {}
+        out: dict[str, bytes] = {}
         last, path = "", [""]  # path[i]: the last token of the prefix with i characters
         for word in sorted(words):
-            shared, most = 0, min(len(last), len(word))
+            shared, most = 0, min(len(path) - 1, len(word))
             while shared < most and last[shared] == word[shared]:
                 shared += 1
             del path[shared + 1 :]
-            for size in range(len(path), len(word)):
-                path.append(self.last_token(word, size, path, ""))
-            last = word[: len(path) - 1]
-            token, size = self.last_token(word, len(word), path, self.end), len(word)
+            token, size = self.end_token(word, path), len(word)
             ids = [self.ids[token]]
             size -= len(token) - len(self.end)
             while size:
                 ids.append(self.ids[path[size]])
                 size -= len(path[size])
-            out[word] = ids[::-1]
+            out[word] = pack(f"<{len(ids)}I", *reversed(ids))
+            last = word
         return out
 
+    def end_token(self, word: str, path: list[str]) -> str:
+        """The last token of the whole word; path grows by the prefixes that are new."""
+        for size in range(len(path), len(word)):
+            path.append(self.last_token(word, size, path, ""))
+        return self.last_token(word, len(word), path, self.end)
+
     def split_chunk(self, chunk: str) -> list[str | int]:
         """The words of a text without white space; special tokens as their ids."""
         if "<|" in chunk:
@@ -127,23 +160,35 @@ class Vocabulary:
         return self.split_plain(chunk)
 
     def split_plain(self, chunk: str) -> list[str]:
-        if chunk.isascii() and chunk.isprintable():
-            return ASCII_WORDS.findall(chunk.lower())
-        return [word for word, _ in self.split(self.normalize(chunk))]
+        if LATIN.fullmatch(chunk):
+            words = LATIN_WORDS.findall(chunk.lower())
+            return words if chunk.isascii() else [word.translate(self.latin) for word in words]
+        return self.split_any(chunk)
+
+    def split_any(self, text: str) -> list[str]:
+        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))]
+
+    @cached_property
+    def latin(self) -> dict[int, str]:
+        """What the vocabulary writes for the bytes of each small Latin-1 letter."""
+        return {ord(c): self.split_any(c)[0] for c in map(chr, range(0xDF, 0x100)) if c.isalpha()}
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        """For what comes before the tokens: its normal forms and word boundaries."""
+        return Tokenizer.from_str(self.definition)
 
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
         """The token ids of each of the chunks between white space, as little-endian 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = {}
-        for chunk in chunks:
-            if chunk not in self.known:
-                plain = chunk.isascii() and chunk.isalpha()
-                new[chunk] = [chunk.lower()] if plain else self.split_chunk(chunk)
-        ids = self.encode_words({word for words in new.values() for word in words if isinstance(word, str)})
-        for chunk, words in new.items():
-            own = ids[words[0]] if len(words) == 1 and isinstance(words[0], str) else [i for w in words for i in (ids[w] if isinstance(w, str) else [w])]
-            self.known[chunk] = pack(f"<{len(own)}I", *own)
+        new = [chunk for chunk in chunks if chunk not in self.known]
+        plain = {chunk: chunk.lower() for chunk in new if chunk.isascii() and chunk.isalpha()}
+        mixed = {chunk: self.split_chunk(chunk) for chunk in new if chunk not in plain}
+        ids = self.encode_words({*plain.values(), *(word for words in mixed.values() for word in words if isinstance(word, str))})
+        self.known.update((chunk, ids[word]) for chunk, word in plain.items())
+        for chunk, words in mixed.items():
+            self.known[chunk] = b"".join([ids[w] if isinstance(w, str) else pack("<I", w) for w in words])
         return [self.known[chunk] for chunk in chunks]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -182,7 +227,7 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
 
     def run(batches):
         vocabulary = _vocabulary(shared.value)
-        for block in blocks(batches, size=16 << 20):
+        for block in blocks(batches, size=8 << 20):
             ids = list(encode_texts(block.column("text"), vocabulary))
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array([*map(len, ids)], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
