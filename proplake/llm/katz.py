@@ -32,7 +32,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counts(batches):
-    for block in blocks(batches, size=16 << 20):
+    for block in blocks(batches, size=12 << 20):
         tokens, n = np.unique(_tokens(block.column("text"))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(n)], ["token", "n"])
 
@@ -42,7 +42,7 @@ def _sharded(shards: int, frequent) -> Callable:
 
     def run(batches):
         known, codes, _, _ = frequent.value
-        for wide in blocks(batches, size=16 << 20):
+        for wide in blocks(batches, size=12 << 20):
             for at in range(0, wide.num_rows, 30_000):
                 block = wide.slice(at, 30_000)
                 tokens, first = _tokens(block.column("text"))
@@ -82,9 +82,11 @@ def _sharded(shards: int, frequent) -> Callable:
 
 
 SHARD = "shard int, words array<bigint>, length array<int>, history array<int>, text array<int>, n array<int>, ids array<bigint>, learns array<boolean>"
-#: Of a text (id): its tokens, known ones, sums of log10 and numbers of pairs by count.  Of a history (id): pairs by
-#: count, the frequency of their words.  Of an unseen pair: text and history.
-FOUND = "kind int, id bigint, history int, count int, n bigint, known bigint, base double, seen double"
+#: Of a text (id): its tokens, the known ones, sums of log10, and how many have a pair seen 1, 2, ... times.  Of a
+#: history: the pairs seen `count` times, how often in all, and the frequency of their words.  Of a text and history:
+#: the unseen pairs.
+LEVELS = [f"n{r}" for r in range(1, CUTOFF + 2)]
+FOUND = "kind int, id bigint, history int, count int, n bigint, known bigint, base double, seen double, " + ", ".join(f"{c} int" for c in LEVELS)
 TEXT, HISTORY, UNSEEN = range(3)
 
 
@@ -117,20 +119,24 @@ def _looked_up(frequent, tokens: int, distinct: int) -> Callable:
             id_ = packed >> 24
             zero = np.zeros(len(packed))
             columns = [zero + kind, ids[id_] if kind != HISTORY else id_, (packed >> 8) & 0xFFFF, packed & 0xFF]
-            columns += [out.get(name, zero) for name in ("n", "known", "base", "seen")]
-            kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            names = ["kind", "id", "history", "count", "n", "known", "base", "seen"]
+            columns += [out.get(name, zero) for name in ("n", "known", "base", "seen", *LEVELS)]
+            kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), *[pa.int32()] * len(LEVELS)]
+            names = ["kind", "id", "history", "count", "n", "known", "base", "seen", *LEVELS]
             return pa.table([pa.array(c).cast(k, safe=False) for c, k in zip(columns, kinds)], names)
 
         old = seen > 0
         of_pair = pairs & 0xFFFF
         nil = np.zeros(len(word), np.int64)
         there = old[pair]
+        of_level = np.minimum(level, CUTOFF + 1)[pair]
         gain = np.where(there, np.log10(np.maximum(seen, 1))[pair] - np.log10(history_counts[history]), base[word])
         new = ~there
         return pa.concat_tables(
             [
-                rows(TEXT, (text, nil, level[pair]), n=n, known=n * (count > 0)[word], base=n * base[word], seen=n * gain),
+                rows(
+                    TEXT, (text, nil, nil), n=n, known=n * (count > 0)[word], base=n * base[word], seen=n * gain,
+                    **{name: n * (of_level == r) for r, name in enumerate(LEVELS, 1)},
+                ),
                 rows(HISTORY, (of_pair[old], of_pair[old], level[old]), n=np.ones(old.sum()), known=seen[old], base=10 ** base[pairs[old] >> 16]),
                 rows(UNSEEN, (text[new], history[new], nil[new]), n=n[new]),
             ]
@@ -153,7 +159,7 @@ def kept_shares(pairs_with: dict[int, int]) -> dict[int, float]:
     return out | {CUTOFF + 1: 1 - RESERVE, CUTOFF + 2: 1 - RESERVE}
 
 
-def log_probabilities(docs: DataFrame, learns: Column, histories: int = 8_000, shard_chars: int = 24_000_000) -> DataFrame:
+def log_probabilities(docs: DataFrame, learns: Column, histories: int = 8_000, shard_chars: int = 12_000_000) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of `docs` (doc_id, text).
 
     The model learns from the rows where `learns` holds.  Tokens are words, A-Z
@@ -189,15 +195,16 @@ def log_probabilities(docs: DataFrame, learns: Column, histories: int = 8_000, s
     back_off = np.zeros(len(followed))
     at = by_history.index.to_numpy(int)
     back_off[at] = np.log10((1 - by_history["left"].to_numpy(float) / followed[at]) / np.maximum(1 - by_history["p"].to_numpy(float), 1e-12))
-    weights = spark.createDataFrame([(UNSEEN, h, 0, float(w)) for h, w in enumerate(back_off)] + [(TEXT, 0, c, float(np.log10(s))) for c, s in share.items()], "kind int, history int, count int, weight double")
-    parts = found.where(f"kind <> {HISTORY}").join(F.broadcast(weights), ["kind", "history", "count"], "left")
+    weights = spark.createDataFrame([(h, float(w)) for h, w in enumerate(back_off)], "history int, weight double")
+    parts = found.where(f"kind <> {HISTORY}").join(F.broadcast(weights), "history")  # a row for each history
     own = F.col("kind") == TEXT
+    discounted = sum((F.col(name) * float(np.log10(share[r])) for r, name in enumerate(LEVELS, 1)), F.col("seen"))
     return parts.groupBy(F.col("id").alias("doc_id")).agg(
         F.sum(F.when(own, F.col("n"))).alias("n_tokens"),
         F.sum("known").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         F.sum("base").alias("base_score"),
-        F.sum(F.col("seen") + F.col("n") * F.coalesce("weight", F.lit(0.0))).alias("score"),
+        F.sum(F.when(own, discounted).otherwise(F.col("n") * F.col("weight"))).alias("score"),
     )
 
 

@@ -20,7 +20,8 @@ from proplake.llm.components import components
 from proplake.llm.tables import kept, may_hold, member_filter
 from proplake.llm.words import blocks, distinct_per_text, mix, shingles, split_words
 
-FRAGMENTS = 8
+#: The order is cut into four fragments, by the two top bits of the hashes.
+FRAGMENTS = 4
 #: So many of the most frequent n-grams go last in the global order; any number gives the same links.
 FREQUENT = 100_000
 
@@ -103,18 +104,19 @@ def _prefixes(size: int, percent: int, frequent) -> Callable:
     return run
 
 
-def _fragments(size: int, wanted) -> Callable:
-    """(doc_id, fragment, grams): the sets of documents that `wanted` lets pass, cut at fixed places of the order."""
+def _fragments(size: int, wanted, chosen: list[int]) -> Callable:
+    """(doc_id, fragment, grams): the sets of documents that `wanted` lets pass, as far as they lie in the chosen fragments."""
 
-    def chosen(batches):
+    def those(batches):
         for batch in batches:
             yield batch.filter(pa.array(may_hold(wanted.value, batch.column("doc_id").to_numpy(zero_copy_only=False))))
 
     def run(batches):
-        for ids, grams, first in _sets(chosen(batches), size):
+        for ids, grams, first in _sets(those(batches), size):
             n = np.diff(first)
-            fragment = (grams >> np.uint64(61)).astype(np.int64)
-            key = np.repeat(np.arange(len(n)), n) * FRAGMENTS + fragment
+            fragment = (grams >> np.uint64(62)).astype(np.int64)
+            own = np.isin(fragment, chosen)
+            grams, key = grams[own], (np.repeat(np.arange(len(n)), n) * FRAGMENTS + fragment)[own]
             at = np.concatenate([[0], np.flatnonzero(key[1:] != key[:-1]) + 1, [len(key)]]) if len(key) else np.zeros(1, int)
             head = key[at[:-1]]
             yield pa.RecordBatch.from_arrays(
@@ -149,23 +151,36 @@ def _pairs(matches: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose overlaps, summed over the fragments, suffice."""
+def _overlaps(docs: DataFrame, pairs: DataFrame, size: int, chosen: list[int]) -> DataFrame:
+    """(a, b, in_a, in_b, n): for each pair, its n-grams in the chosen fragments, and those that both have."""
     wanted = member_filter(pairs.select("a").union(pairs.select("b")))
-    fragments = docs.mapInArrow(_fragments(size, wanted), "doc_id bigint, fragment int, grams array<bigint>")
+    fragments = docs.mapInArrow(_fragments(size, wanted, chosen), "doc_id bigint, fragment int, grams array<bigint>")
     side = lambda name: fragments.select(F.col("doc_id").alias(name), "fragment", F.col("grams").alias(f"grams_{name}"))
+    count = lambda column: F.coalesce(F.when(F.col(column).isNotNull(), F.size(column)), F.lit(0))
+    both = F.when(F.col("grams_a").isNotNull() & F.col("grams_b").isNotNull(), F.size(F.array_intersect("grams_a", "grams_b"))).otherwise(0)
     return (
-        pairs.join(side("a"), "a")
-        .join(side("b"), ["b", "fragment"])
-        .select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("n"))
+        pairs.select("a", "b", F.explode(F.array(*map(F.lit, chosen))).alias("fragment"))
+        .join(side("a"), ["a", "fragment"], "left")
+        .join(side("b"), ["b", "fragment"], "left")
+        .select("a", "b", "fragment", count("grams_a").alias("in_a"), count("grams_b").alias("in_b"), both.alias("n"))
         .distinct()  # for repeated rows
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.sum("n").alias("n_shared"))
-        .where(F.col("n_shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("n_shared")) * percent)
-        .select("a", "b")
+        .groupBy("a", "b")
+        .agg(*(F.sum(c).alias(c) for c in ("in_a", "in_b", "n")))
     )
 
 
+def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose overlaps, summed over the fragments, suffice.
+
+    After the first fragment, only pairs go on that the others can still bring there.
+    """
+    enough = lambda n: n * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    most = F.col("n") + F.least(F.col("n_a") - F.col("in_a"), F.col("n_b") - F.col("in_b"))
+    begun = kept(pairs.join(_overlaps(docs, pairs, size, [0]), ["a", "b"]).where(enough(most)).withColumnRenamed("n", "n_first"))
+    others = _overlaps(docs, begun, size, list(range(1, FRAGMENTS))).select("a", "b", "n")
+    return begun.join(others, ["a", "b"]).where(enough(F.col("n") + F.col("n_first"))).select("a", "b")
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75, frequent: int = FREQUENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) for every row of `docs` (doc_id, text).
 
@@ -196,11 +211,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75, frequen
     shared = prefixes.withColumn("documents", F.count("*").over(together)).where("documents > 1").drop("documents")
     shared = kept(shared.join(first.select(F.col("a").alias("doc_id")), "doc_id"))
 
-    # First compare each n-gram's documents with the one that has it earliest,
-    # which in a group of edited copies is the one with the fewest edits.
+    # First compare each document with one other: of those that have one of its
+    # n-grams earliest, which in a group of edited copies are the least edited,
+    # that with which it shares most.  So there are no more pairs than documents.
     heads = shared.groupBy("gram").agg(F.min(F.struct("place", "doc_id", "n_shingles")).alias("y"))
-    stars = shared.alias("x").join(heads, "gram").where("x.doc_id <> y.doc_id").where(_near("x", "y", percent))
-    stars = kept(_pairs(stars))
+    near = shared.alias("x").join(heads, "gram").where("x.doc_id <> y.doc_id").where(_near("x", "y", percent))
+    best = near.groupBy("x.doc_id", "x.n_shingles", "y.doc_id", "y.n_shingles").agg(F.count("*").alias("n")).toDF("id", "size", "other", "other_size", "n")
+    best = best.groupBy("id", "size").agg(F.max_by(F.struct(F.col("other").alias("doc_id"), F.col("other_size").alias("n_shingles")), F.struct("n", -F.col("other"))).alias("y"))
+    stars = kept(_pairs(best.select(F.struct(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles")).alias("x"), "y")))
     links = kept(_linked(docs, stars, size, percent))
 
     # What is left are links between different groups.  In each n-gram's list,
