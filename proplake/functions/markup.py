@@ -95,6 +95,13 @@ class _TreeBuilder(HTMLParser):
         if tag not in VOID_ELEMENTS and self.stack[-1].tag == tag:
             self.stack.pop()
 
+    def parse_marked_section(self, i, report=1):
+        """A malformed section such as ``<![x[y]]>`` is a comment up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
@@ -115,11 +122,8 @@ class _TreeBuilder(HTMLParser):
 
 def _parse(html: str) -> _Element:
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:  # a broken tail keeps what was parsed before it
-        pass
+    builder.feed(html)
+    builder.close()
     return builder.root
 
 
@@ -166,13 +170,17 @@ def _next_sibling_element(node):
     return None
 
 
+def _no_number(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def _json_type(text):
     """The '@type' of a JSON-LD text when it is one valid JSON object with a
     string '@type', else None."""
     if text is None:
         return None
     try:
-        block = json.loads(text)
+        block = json.loads(text, parse_constant=_no_number)
     except (ValueError, RecursionError):
         return None
     if not isinstance(block, dict):

@@ -7,7 +7,7 @@ input the rule refuses.  NULL input is never a failure.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Optional white space (Unicode-aware, as the scrapers' string handling is),
@@ -38,6 +38,11 @@ def first_number_text(c: Column) -> Column:
     return F.nullif(F.regexp_extract(c, r"[0-9.]+", 0), F.lit(""))
 
 
+def last_of_repeated_keys(spark: SparkSession) -> None:
+    """Have the session read JSON objects with repeated keys; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def first_number(c: Column) -> Column:
     return first_number_text(c).try_cast("double")
 
@@ -56,7 +61,7 @@ def flag(c: Column, true_values) -> Column:
 
 def decimal_text(c: Column) -> Column:
     """A string that parses wholly as a decimal number, as a double; else NULL."""
-    return F.when(c.rlike(_DECIMAL), F.trim(c).try_cast("double"))
+    return F.when(c.rlike(_DECIMAL), F.regexp_replace(c, r"(?U)\s+", "").try_cast("double"))
 
 
 def integer_text(c: Column) -> Column:

@@ -25,7 +25,7 @@ from proplake.operators import attempts, attributes, discovery, jsonld, listing_
 from proplake.operators import text_fields as tf
 from proplake.plans.site_a import LISTING_OUT, route_site_a, split_routed
 from proplake.plans.site_b import route_site_b
-from proplake.schema import LISTING_COLUMNS
+from proplake.schema import LISTING_COLUMNS, TABLES
 from proplake.sources import sinks
 from proplake.sources.tables import (
     detail_captures, page_bodies, read_table, search_captures, validate_detail_fetches,
@@ -266,6 +266,17 @@ def scan_detail_fetches(spark: SparkSession, tables: str, out_dir: str | None =
     return valid
 
 
+def quarantined_detail_fetches(spark: SparkSession, tables: str) -> DataFrame:
+    """The rows of both fetch stores whose fields contradict each other, with
+    the first rule that each breaks; copies count once."""
+    out = None
+    for store in ("detail_fetches", "fetch_deliveries"):
+        raw = spark.read.schema(TABLES["detail_fetches"]).parquet(os.path.join(tables, f"{store}.parquet"))
+        bad = validate_detail_fetches(raw)[1].dropDuplicates(["capture_id"]).select(F.lit(store).alias("store"), *raw.columns, "reason")
+        out = bad if out is None else out.unionByName(bad)
+    return out
+
+
 def _routed(spark, tables, source):
     captures = read_table(spark, tables, "detail_fetches").filter(F.col("source") == source)
     return route_site_a(captures) if source == "a" else route_site_b(captures)
@@ -273,9 +284,7 @@ def _routed(spark, tables, source):
 
 def _write_routed(spark, routed, job, out_dir):
     """Write the routed frame once (the markup pass runs once) and read it back."""
-    folder = os.path.join(sinks.job_dir(spark, job, out_dir), "routed")
-    routed.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    return sinks.written(routed, os.path.join(sinks.job_dir(spark, job, out_dir), "routed"))
 
 
 def _listings_job(spark, tables, source, job, out_dir):
@@ -390,8 +399,8 @@ def append_listings_jsonl(spark: SparkSession, tables: str, out_dir: str | None
         routed = _write_routed(spark, _routed(spark, tables, source), f"append_listings_jsonl/{job}", out_dir)
         listings, _rejects = split_routed(routed, source)
         file = listing_files.FILE_A if source == "a" else listing_files.FILE_B
-        lines = sinks.append_listing_lines(spark, listings, os.path.join(base, "listings"), file)
-        sinks.append_text_log(spark, listings.select(F.col("property_url").alias("value")),
+        lines, new = sinks.append_listing_lines(spark, listings, os.path.join(base, "listings"), file)
+        sinks.append_text_log(spark, new.select(F.col("property_url").alias("value")),
                               os.path.join(base, f"fetched_urls_{source}.csv"))
         out = lines if out is None else out.unionByName(lines)
     return out

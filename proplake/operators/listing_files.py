@@ -22,11 +22,15 @@ FILE_B = "properties_b.jsonl"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``v`` (the parsed line) and ``valid`` (one JSON object)."""
-    v = F.try_parse_json(F.col("line"))
-    return lines.withColumn("v", v).withColumn(
-        "valid", F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False))
-    )
+    """Adds ``v`` (the parsed line) and ``valid`` (one JSON object and nothing else).
+
+    The line is read as the first of two items of a list, as the parser alone
+    would ignore what follows the object.  Of repeated keys the last counts."""
+    V.last_of_repeated_keys(lines.sparkSession)
+    item = lambda i, kind: F.try_variant_get(F.col("_list"), f"$[{i}]", kind)
+    listed = lines.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(",0]"))))
+    alone = F.schema_of_variant(item(0, "variant")).startswith("OBJECT") & (item(1, "int") == 0) & item(2, "variant").isNull()
+    return listed.withColumn("valid", F.coalesce(alone, F.lit(False))).withColumn("v", item(0, "variant")).drop("_list")
 
 
 def _path(key: str) -> str:
@@ -87,7 +91,7 @@ def conform_schema(lines: DataFrame) -> DataFrame:
     keys = F.json_object_keys(F.col("line"))
     schema_keys = F.array(*[F.lit(k) for k in LISTING_COLUMNS])
     missing = F.filter(schema_keys, lambda k: ~F.array_contains(keys, k))
-    extra = F.array_sort(F.filter(keys, lambda k: ~F.array_contains(schema_keys, k)))
+    extra = F.array_sort(F.filter(F.array_distinct(keys), lambda k: ~F.array_contains(schema_keys, k)))
     empty = F.array().cast("array<string>")
     valid = F.col("valid")
     return parsed.select(
@@ -240,9 +244,14 @@ def csv_cells(df: DataFrame) -> DataFrame:
 
 
 def _plain_double(x: Column) -> Column:
-    """Plain decimal text of a double: Spark's shortest round-trip text, with
-    any exponent expanded through an exact decimal."""
+    """Plain decimal text of a double: the shortest that reads back to the same
+    value, with the point moved by what its exponent says."""
     s = x.cast("string")
-    exact = x.try_cast("decimal(38,18)").cast("string")
-    expanded = F.regexp_replace(F.regexp_replace(exact, r"0+$", ""), r"\.$", ".0")
-    return F.when(s.rlike("[eE]") & exact.isNotNull(), expanded).otherwise(s)
+    part = lambda i: F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i)
+    digits = F.concat(part(2), F.regexp_replace(part(3), "0$", ""))
+    power = part(4).try_cast("int")
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0")
+    rest = F.substring(whole, power + 2, F.length(whole))
+    large = F.concat(part(1), F.substring(whole, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(power.isNull(), s).when(power < 0, small).otherwise(large)

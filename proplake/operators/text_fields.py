@@ -14,7 +14,7 @@ from proplake.functions import values as V
 from proplake.functions.markup import markup
 
 # Energy-class patterns: strict for site A, loose and case-insensitive for B.
-EPC_A = r"(PEB|EPC)\s+([A-G][+]*)"
+EPC_A = r"(?U)(PEB|EPC)\s+([A-G][+]*)"
 EPC_B = r"(?iU)EPC[- ]?(?:label|score)?\s*:?\s*([A-G][+]*)"
 # First euro amount: the sign, at most one white-space character, then digits,
 # dots and commas (European format).

@@ -1,15 +1,14 @@
 """Writers for the listing store, the scrapers' logs and exports.
 
-Output folders come from the caller.  When a job is given none, it writes
-under the session's checkpoint directory (``spark.checkpoint.dir``, the shared
-folder a cluster names for lineage cuts); only when that is unset, as in a
-local session, is a fresh temporary folder set as the checkpoint directory.
+A job that is given no output folder writes to a new one of its own for each
+run, under the folder that ``spark.checkpoint.dir`` names.  So runs never mix,
+and what one returned stays readable.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,18 +29,28 @@ CSV_OPTIONS = {
 
 
 def output_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a fresh local folder only
-    when the session has none."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="proplake-")
-        spark.sparkContext.setCheckpointDir(d)
-        spark.conf.set("spark.checkpoint.dir", d)
-    return d
+    """A folder that every machine can read: the one ``spark.checkpoint.dir``
+    names.  Only a session on a single machine may leave the setting out."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None:
+            if not context.master.startswith("local"):
+                raise ValueError("name an output folder, or set spark.checkpoint.dir to one that all machines share")
+            folder = "/tmp/checkpoints"
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    return out_dir or os.path.join(output_root(spark), "proplake", job)
+    return out_dir or f"{output_root(spark)}/proplake/{job}/{uuid.uuid4()}"
+
+
+def written(frame: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``frame``, written to a new folder within ``folder`` and read from there."""
+    path = f"{folder}/{uuid.uuid4()}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -50,19 +59,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
-def append_listing_lines(spark: SparkSession, listings: DataFrame, folder: str, file: str) -> DataFrame:
+STORE = "property_url string, line string, file string"
+
+
+def append_listing_lines(spark: SparkSession, listings: DataFrame, folder: str, file: str) -> tuple[DataFrame, DataFrame]:
     """Append listings as JSON lines (every key, nulls kept) to the listing
     store at ``folder``, partitioned by file name.  URLs already in the store
     are not written again, so appending a batch twice adds nothing.  Returns
-    the store's lines for ``file``."""
+    the store's lines for ``file`` and the URLs that are new."""
     batch = listings.select(
-        "property_url", F.lit(file).alias("file"), listing_json_line().alias("line")
+        "property_url", listing_json_line().alias("line"), F.lit(file).alias("file")
     ).dropDuplicates(["property_url"])
     if exists(spark, folder):
-        have = spark.read.parquet(folder).filter(F.col("file") == file).select("property_url")
+        have = spark.read.schema(STORE).parquet(folder).filter(F.col("file") == file).select("property_url")
         batch = batch.join(have, "property_url", "left_anti")
+    batch = written(batch, f"{folder}_batches")
     batch.write.mode("append").partitionBy("file").parquet(folder)
-    return spark.read.parquet(folder).filter(F.col("file") == file).select("property_url", "file", "line")
+    lines = spark.read.schema(STORE).parquet(folder).filter(F.col("file") == file)
+    return lines.select("property_url", "file", "line"), batch.select("property_url")
 
 
 def append_text_log(spark: SparkSession, lines: DataFrame, folder: str) -> None:
@@ -72,8 +86,10 @@ def append_text_log(spark: SparkSession, lines: DataFrame, folder: str) -> None:
 
 def export_csv(listings: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with the listings as CSV: header, 34 columns in
-    schema order, NULL as an empty field, plain decimals."""
-    csv_cells(listings.select(*LISTING_COLUMNS)).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    schema order, NULL as an empty field, plain decimals.  The typed rows are
+    written first: typing and formatting together outgrow one compiled method."""
+    typed = written(listings.select(*LISTING_COLUMNS), f"{folder}_typed")
+    csv_cells(typed).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
 
 
 def read_csv_strings(spark: SparkSession, folder: str) -> DataFrame:

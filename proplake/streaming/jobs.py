@@ -199,6 +199,9 @@ def incremental_ingest(spark: SparkSession, tables: str, out_dir: str | None = N
                 "url",
                 F.when(F.col("reason").isNull(), F.lit("listed")).otherwise(F.lit("rejected")).alias("state"),
                 "reason",
+            ).unionByName(
+                touched.filter(F.col("source") == source).join(written, "url", "left_anti").select(
+                    "url", F.lit("pending").alias("state"), F.lit(None).cast("string").alias("reason"))
             ).write.mode("overwrite").parquet(os.path.join(base, "ledger", f"source={source}", f"batch={batch_id}"))
 
     src = stream_table(spark, tables, "detail_fetches", max_files_per_trigger)
@@ -209,4 +212,6 @@ def incremental_ingest(spark: SparkSession, tables: str, out_dir: str | None = N
     ledger = spark.read.parquet(ledger_dir)
     newest = ledger.groupBy("source", "url").agg(
         F.max_by(F.struct("state", "reason"), F.col("batch")).alias("s"))
-    return newest.select("source", "url", F.col("s.state").alias("state"), F.col("s.reason").alias("reason"))
+    # A late attempt can reopen a URL that had an outcome.
+    return newest.select("source", "url", F.col("s.state").alias("state"), F.col("s.reason").alias("reason")).filter(
+        F.col("state") != "pending")
