@@ -80,13 +80,14 @@ def learn(labelled: DataFrame, passages: int = 80, length: int = 300) -> Samples
     characters, each from another document, picked by a hash of doc_id.  Rows
     with a null are left out.
     """
-    rows = labelled.select("doc_id", "text", "lang").dropna().where("lang <> ''")
+    passage = F.substring("text", 1, length).alias("text")  # before any row is shuffled
+    rows = labelled.select("doc_id", passage, "lang").dropna().where("lang <> ''")
     counts = rows.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_n"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
     drawn = (
         rows.join(counts, F.col("lang") == F.col("_lang"))
         .where(draw * F.col("_n") < 3 * passages * (1 << 30))
-        .select("lang", F.substring("text", 1, length).alias("text"), draw.alias("draw"), "doc_id")
+        .select("lang", "text", draw.alias("draw"), "doc_id")
         .toPandas()
         .sort_values(["lang", "draw", "doc_id"])
         .drop_duplicates(["lang", "text"])
