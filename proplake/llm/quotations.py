@@ -66,11 +66,8 @@ def conversations(messages: DataFrame, span: int = 1_000_000) -> DataFrame:
     paths = kept(threads.select("message_id", F.col("reply_to").alias("up"), F.array("message_id").alias("path")))
     while paths.where("up is not null").limit(1).count():
         above = paths.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("path").alias("start"))
-        paths = kept(
-            paths.join(above, "up", "left").select(
-                "message_id", F.col("next").alias("up"), F.when(F.col("start").isNull(), F.col("path")).otherwise(F.concat("start", "path")).alias("path")
-            )
-        )
+        longer = paths.where("up is not null").join(above, "up").select("message_id", F.col("next").alias("up"), F.concat("start", "path").alias("path"))
+        paths = kept(paths.where("up is null").union(longer))
     order = Window.partitionBy("conversation_id").orderBy("path")
     return (
         threads.join(paths, "message_id")
