@@ -27,9 +27,7 @@ from proplake.plans.site_a import LISTING_OUT, route_site_a, split_routed
 from proplake.plans.site_b import route_site_b
 from proplake.schema import LISTING_COLUMNS, TABLES
 from proplake.sources import sinks
-from proplake.sources.tables import (
-    detail_captures, page_bodies, read_table, search_captures, validate_detail_fetches,
-)
+from proplake.sources.tables import page_bodies, read_table, validate_detail_fetches
 
 
 # ---- discovery ---------------------------------------------------------------
@@ -123,8 +121,9 @@ def discover_listing_urls_b(spark: SparkSession, tables: str, out_dir: str | Non
                             target: int = lookups.TARGET_B) -> DataFrame:
     """Per crawl, the ranked, target-capped URL list; written as CSV per crawl
     with header 'url', overwriting."""
-    ranked = _discover_b(spark, tables, target)
-    folder = os.path.join(sinks.job_dir(spark, "discover_listing_urls_b", out_dir), "urls")
+    base = sinks.job_dir(spark, "discover_listing_urls_b", out_dir)
+    ranked = sinks.written(_discover_b(spark, tables, target), os.path.join(base, "ranked"))
+    folder = os.path.join(base, "urls")
     ranked.repartition("crawl_id").sortWithinPartitions("crawl_id", "rank").select("crawl_id", "url") \
         .write.mode("overwrite").partitionBy("crawl_id").options(**sinks.CSV_OPTIONS).csv(folder)
     return ranked
@@ -173,8 +172,8 @@ def jsonld_blocks(spark: SparkSession, tables: str) -> DataFrame:
     return jsonld.jsonld_blocks(_bodies(spark, tables, "a"))
 
 
-def jsonld_listing_core(spark: SparkSession, tables: str) -> DataFrame:
-    return jsonld.jsonld_listing_core(_bodies(spark, tables, "a"))
+def jsonld_listing_core(spark: SparkSession, tables: str, location_from: str | None = None) -> DataFrame:
+    return jsonld.jsonld_listing_core(_bodies(spark, tables, "a"), location_from)
 
 
 def decode_entities(spark: SparkSession, tables: str) -> DataFrame:
@@ -229,11 +228,11 @@ def classify_type(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def extract_epc_a(spark: SparkSession, tables: str) -> DataFrame:
-    bodies = _bodies(spark, tables, "a")
-    text = tf.text_fields(bodies).select("capture_id", "meta_description")
-    blocks = jsonld.with_core_fields(jsonld.page_blocks(bodies)).select(
-        "capture_id", "c", jsonld.block_of(F.col("blocks"), "House", "Apartment").alias("prop"))
-    return blocks.filter(F.col("prop").isNotNull()).join(text, "capture_id").select(
+    parsed = _bodies(spark, tables, "a").withColumn("_m", markup(F.col("html"), ["ld_json", "text"]))
+    pages = parsed.select(
+        "capture_id", F.col("_m.meta_description").alias("meta_description"),
+        jsonld.last_block_per_type(F.col("_m.ld_json")).alias("blocks")).dropDuplicates(["capture_id"])
+    return jsonld.with_core_fields(pages).filter(F.col("c.property_type").isNotNull()).select(
         "capture_id", tf.epc_a(F.col("meta_description"), F.col("c.description")).alias("epc_score"))
 
 
@@ -329,9 +328,10 @@ def _lines(spark, tables):
 
 def scan_listing_lines(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Typed listing rows; lines that are not JSON objects are written aside."""
-    good, bad = listing_files.scan_listing_lines(_lines(spark, tables))
-    folder = os.path.join(sinks.job_dir(spark, "scan_listing_lines", out_dir), "bad_lines")
-    bad.write.mode("overwrite").parquet(folder)
+    base = sinks.job_dir(spark, "scan_listing_lines", out_dir)
+    good, bad = listing_files.split_lines(
+        sinks.written(listing_files.typed_lines(_lines(spark, tables)), os.path.join(base, "typed")))
+    bad.write.mode("overwrite").parquet(os.path.join(base, "bad_lines"))
     return good
 
 
@@ -365,13 +365,17 @@ def nearest_city(spark: SparkSession, tables: str) -> DataFrame:
 
 def dedup_export_listings(spark: SparkSession, tables: str, out_dir: str | None = None,
                           file: str = listing_files.FILE_A) -> DataFrame:
-    """Kept lines; their full records are exported as CSV (overwritten)."""
-    lines = _lines(spark, tables)
-    kept = listing_files.dedup_export_listings(lines, file)
-    folder = os.path.join(sinks.job_dir(spark, "dedup_export_listings", out_dir), "csv")
-    good, _bad = listing_files.scan_listing_lines(lines.filter(F.col("file") == file))
-    full = good.join(kept.select("line_id"), "line_id", "left_semi")
-    sinks.export_csv(full, folder)
+    """Kept lines; their full records are exported as CSV (overwritten), and
+    ``bad_lines`` beside it counts the lines that are not JSON objects."""
+    base = sinks.job_dir(spark, "dedup_export_listings", out_dir)
+    lines = _lines(spark, tables).filter(F.col("file") == file)
+    good, bad = listing_files.split_lines(
+        sinks.written(listing_files.typed_lines(lines), os.path.join(base, "typed")))
+    bad.agg(F.count(F.lit(1)).alias("bad_lines")).write.mode("overwrite").parquet(os.path.join(base, "bad_lines"))
+    columns = listing_files.DEDUP_COLUMNS
+    kept = sinks.written(
+        listing_files.keep_first_per_key(good, ["line_id"], columns).select(*columns), os.path.join(base, "kept"))
+    sinks.export_csv(good.join(kept.select("line_id"), "line_id", "left_semi"), os.path.join(base, "csv"))
     return kept
 
 

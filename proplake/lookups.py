@@ -137,9 +137,11 @@ PRICE_BANDS_A = [
 ]
 MAX_PAGES_A = 29
 
-# Subtype facets of the earlier subtype-based site-A grid.
-HOUSE_SUBTYPES = ["residence", "villa", "bungalow", "cottage", "chalet", "mansion", "master-house"]
-APARTMENT_SUBTYPES = ["apartment", "penthouse", "duplex", "studio", "ground-floor", "triplex"]
+# Subtypes by property type, for the site-A grid that searches by subtype.
+SUBTYPES_A = {
+    "house": ["residence", "villa", "bungalow", "cottage", "chalet", "mansion", "master-house"],
+    "apartment": ["apartment", "penthouse", "duplex", "studio", "ground-floor", "triplex"],
+}
 MAX_PAGES_SUBTYPE = 24
 
 # Site-B search: property types in walk order, pages per type and URL target.

@@ -30,24 +30,39 @@ def search_grid_banded(spark: SparkSession, host: str = lookups.HOST_A,
 
     query_ord = province index * number of bands + band index.  The last band
     has no upper bound and so no ``maxprice`` parameter."""
+    facets = [(f"for-sale,in-public-sale&provinces={p}", p) for p in provinces]
+    return _banded_urls(spark, host, facets, "province string", bands, max_pages)
+
+
+def search_grid_by_subtype(spark: SparkSession, host: str = lookups.HOST_A, subtypes=lookups.SUBTYPES_A,
+                           bands=lookups.PRICE_BANDS_A, max_pages: int = lookups.MAX_PAGES_SUBTYPE) -> DataFrame:
+    """Site-A search URLs: (property type, subtype) x price band x page, in
+    the order and with the columns of ``search_grid_banded``, but for
+    property_type and property_subtype in the place of province."""
+    facets = [(f"for-sale&propertytypes={t}&propertysubtypes={s}", t, s) for t, names in subtypes.items() for s in names]
+    return _banded_urls(spark, host, facets, "property_type string, property_subtype string", bands, max_pages)
+
+
+def _banded_urls(spark, host, facets, columns, bands, max_pages):
+    """URLs for each facet (its search parameters, then the values of ``columns``), price band and page."""
     queries = spark.createDataFrame(
         [
-            (pi * len(bands) + bi, p, lo, hi)
-            for pi, p in enumerate(provinces)
+            (fi * len(bands) + bi, *facet, lo, hi)
+            for fi, facet in enumerate(facets)
             for bi, (lo, hi) in enumerate(bands)
         ],
-        "query_ord int, province string, min_price int, max_price int",
+        f"query_ord int, _facet string, {columns}, min_price int, max_price int",
     )
     pages = spark.range(1, max_pages + 1).select(F.col("id").cast("int").alias("page_num"))
     base = F.concat(
-        F.lit(host + "/en/real-estate?transactiontypes=for-sale,in-public-sale&provinces="),
-        F.col("province"),
+        F.lit(host + "/en/real-estate?transactiontypes="),
+        F.col("_facet"),
         F.lit("&minprice="), F.col("min_price").cast("string"),
         F.when(F.col("max_price").isNotNull(), F.concat(F.lit("&maxprice="), F.col("max_price").cast("string")))
         .otherwise(F.lit("")),
         F.lit("&noindex=1&page="),
     )
-    return queries.crossJoin(pages).withColumn("url", F.concat(base, F.col("page_num").cast("string")))
+    return queries.crossJoin(pages).withColumn("url", F.concat(base, F.col("page_num").cast("string"))).drop("_facet")
 
 
 def search_grid_paged(spark: SparkSession, host: str = lookups.HOST_B,

@@ -73,16 +73,24 @@ def _leaf_typed(i: int, dtype) -> Column:
     return V.leaf_string(leaf, kind)
 
 
-def scan_listing_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(listings, bad_lines): typed 34-column rows with line_id and file, in
-    append order, and the lines that are not one JSON object."""
-    parsed = parse_lines(lines)
-    good = with_leaves(parsed.filter("valid")).select(
-        "line_id", "file",
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with line_id, file, ``valid`` (one JSON object), its text if
+    it is not valid, and the 34 typed columns."""
+    return with_leaves(parse_lines(lines)).select(
+        "line_id", "file", "valid", F.when(~F.col("valid"), F.col("line")).alias("line"),
         *[_leaf_typed(i, t).alias(name) for i, (name, t) in enumerate(LISTING_FIELDS)],
     )
-    bad = parsed.filter(~F.col("valid")).select("line_id", "file", "line")
-    return good, bad
+
+
+def split_lines(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(listings, bad_lines): typed 34-column rows with line_id and file, and
+    the lines that are not one JSON object."""
+    return typed.filter("valid").drop("valid", "line"), typed.filter("not valid").select("line_id", "file", "line")
+
+
+def scan_listing_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listings and the bad lines of the appended files."""
+    return split_lines(typed_lines(lines))
 
 
 def conform_schema(lines: DataFrame) -> DataFrame:

@@ -24,16 +24,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema.TABLES[name]).parquet(table_path(folder, name))
 
 
-def detail_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """detail_fetches with re-delivered copies (equal capture_id) collapsed."""
-    return read_table(spark, folder, "detail_fetches").dropDuplicates(["capture_id"])
-
-
-def search_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """search_fetches with re-delivered copies (equal capture_id) collapsed."""
-    return read_table(spark, folder, "search_fetches").dropDuplicates(["capture_id"])
-
-
 def page_bodies(captures: DataFrame, source: str | None = None) -> DataFrame:
     """Fetched detail pages: status 200 with a body, optionally for one site."""
     out = captures.filter((F.col("status") == 200) & F.col("html").isNotNull())
