@@ -21,10 +21,13 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without the runs of lines that an earlier one has; those left without words go."""
-    cut = line_runs.without_repeated_runs(docs).where(r"n_removed = 0 or text rlike '\\S'")
+    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    cut = line_runs.without_repeated_runs(packed).where("n_removed = 0 or n_left > 0")
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(F.col("n_removed") == 0, F.col("row.n_chars")).otherwise(length))
+    return cut.select(row.alias("row")).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proplake.llm.tables import kept
 
-#: The lines of a text, and the places of those that are not blank.
+#: The lines of a text.
 LINES = r"split(text, '\n', -1)"
-FILLED = f"filter(transform({LINES}, (line, i) -> if(line rlike '\\\\S', i, null)), i -> i is not null)"
 
 
 def fingerprints(docs: DataFrame, run: int, window: int) -> DataFrame:
@@ -57,29 +58,48 @@ def repeated_lines(docs: DataFrame, run: int = 2, window: int = 2) -> DataFrame:
     return lines.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once a row, also where lambdas within name it again."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _filled(lines: Column) -> Column:
+    """The places of the lines that are not blank."""
+    return F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(r"\S"), i)), lambda i: i.isNotNull())
+
+
+def _without(lines: Column, removed: Column) -> Column:
+    """The text of `lines` without the filled ones that `removed` counts, joined from the slices between those."""
+
+    def joined(ends: Column) -> Column:
+        part = lambda k: F.slice(lines, ends[k - 1] + 2, ends[k] - ends[k - 1] - 1)
+        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(1), F.size(ends) - 1), part)), "\n")
+
+    places = lambda filled: F.concat(F.array(F.lit(-1)), F.transform(removed, lambda k: filled[k]), F.array(F.size(lines)))
+    return _once(_once(_filled(lines), places), joined)
+
+
 def without_repeated_runs(docs: DataFrame, run: int = 2, window: int = 2) -> DataFrame:
-    """`docs` with `text` cut by the runs of lines that occurred before, and n_removed, their number of lines.
+    """`docs` with `text` cut by the runs of lines that occurred before, n_removed, their number of lines, and n_left.
 
     Order is that of doc_id, then of the lines.  Only runs of `run` or more
     equal lines count, so a line that repeats alone stays; blank lines neither
     break a run nor are removed.  Any run of run + window - 1 lines or more is
     found.  At either end of a run up to window - 1 lines may stay, where the
-    first document with the same fingerprint goes on differently.  Null texts
-    and rows without doc_id pass unchanged, as do all other columns.
+    first document with the same fingerprint goes on differently.  n_left is
+    the number of lines with words that a cut text keeps, null for others.
+    Null texts and rows without doc_id pass unchanged, as do all other columns.
     """
     found = repeated_lines(docs.select("doc_id", "text").where("doc_id is not null and text is not null"), run, window)
     found = found.select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    marked = docs.join(found, docs["doc_id"] == F.col("_id"), "left")
-    # The kept lines are the slices between the removed ones.
-    slices = "flatten(transform(sequence(1, size(_ends) - 1), k -> slice(_all, _ends[k - 1] + 2, _ends[k] - _ends[k - 1] - 1)))"
-    cut = (
-        marked.withColumn("_filled", F.when(F.col("_lines").isNotNull(), F.expr(FILLED)))
-        .withColumn("_all", F.when(F.col("_lines").isNotNull(), F.expr(LINES)))
-        .withColumn("_ends", F.expr("concat(array(-1), transform(_lines, k -> _filled[k]), array(size(_all)))"))
-        .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(F.expr(slices), "\n")))
-        .withColumn("n_removed", F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")))
+    marked = docs.join(found, docs["doc_id"] == found["_id"], "left")
+    removed, lines = found["_lines"], F.expr(LINES)
+    text = F.when(removed.isNull(), docs["text"]).otherwise(_once(lines, lambda all_lines: _without(all_lines, removed)))
+    return marked.select(
+        *(text.alias(c) if c == "text" else docs[c] for c in docs.columns),
+        F.when(removed.isNull(), 0).otherwise(F.size(removed)).alias("n_removed"),
+        F.when(removed.isNotNull(), F.size(_filled(lines)) - F.size(removed)).alias("n_left"),
     )
-    return cut.select(*docs.columns, "n_removed")
 
 
 def documents_without_repeated_runs(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 from itertools import combinations
 
+import corpus_pipeline
 from proplake.llm import decontamination, line_runs, ngram_join, passage_dedup
 
 
@@ -78,3 +79,13 @@ def test_long_runs_are_always_found(make_docs, corpus):
             assert found[i].n_removed >= 2
         seen2.update(own2)
         seen3.update(own3)
+
+
+def test_documents_of_known_lines_go(make_docs, spark):
+    # Made-up texts: 2 repeats all of 1, 3 a part of it; the other columns have names that the work itself uses.
+    texts = [(1, "a b\n\nc d\ne f"), (2, "a b\nc d\n\ne f"), (3, "a b\nc d\ne f\nown line"), (4, None), (5, " \n")]
+    docs = make_docs(texts).selectExpr("*", "'x' as row", "7 as n_removed", "1 as _lines")
+    left = {r.doc_id: r for r in corpus_pipeline.fresh_lines(spark, docs, "").collect()}
+    assert set(left) == {1, 3, 4, 5}
+    assert (left[3].text, left[3].n_chars, left[3].n_removed, left[3].row) == ("own line", 8, 7, "x")
+    assert left[1].text == texts[0][1] and left[4].text is None
