@@ -23,6 +23,8 @@ START, OTHER = 0, 1  # histories that are no frequent word
 CUTOFF = 5  # counts above it are reliable
 #: The share that reliable counts give up, so that every history has something to pass on.
 RESERVE = 0.01
+#: Bytes of text that a task turns into pairs at once; sorting these takes some thirty times as much memory.
+TEXT_BYTES = 5 << 20
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,7 +34,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counts(batches):
-    for block in blocks(batches, size=12 << 20):
+    for block in blocks(batches, size=TEXT_BYTES):
         tokens, n = np.unique(_tokens(block.column("text"))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(n)], ["token", "n"])
 
@@ -42,7 +44,7 @@ def _sharded(shards: int, frequent) -> Callable:
 
     def run(batches):
         known, codes, _, _ = frequent.value
-        for wide in blocks(batches, size=12 << 20):
+        for wide in blocks(batches, size=TEXT_BYTES):
             for at in range(0, wide.num_rows, 30_000):
                 block = wide.slice(at, 30_000)
                 tokens, first = _tokens(block.column("text"))
