@@ -97,14 +97,15 @@ def _looked_up(frequent, tokens: int, distinct: int) -> Callable:
 
     def run(table: pa.Table) -> pa.Table:
         known, _, counts, history_counts = frequent.value
-        flat = lambda name: np.concatenate([np.zeros(0, int), *(c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks)])
+        flat = lambda name: np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks])
         sizes = lambda name: np.concatenate([c.value_lengths().to_numpy() for c in table.column(name).chunks]).astype(np.int64)
-        words, word = np.unique(np.repeat(flat("words").astype(np.int64).view(np.uint64), flat("length")), return_inverse=True)
-        history, n = flat("history").astype(np.int64), flat("n").astype(np.int64)
+        words, word = np.unique(flat("words").view(np.uint64), return_inverse=True)
+        word = np.repeat(word, flat("length"))
+        history, n = flat("history"), flat("n")
         texts = sizes("ids")
         text = flat("text") + np.repeat(np.cumsum(texts) - texts, sizes("text"))
-        ids, text_of = np.unique(flat("ids").astype(np.int64), return_inverse=True)
-        learnt = n * flat("learns").astype(bool)[text]
+        ids, text_of = np.unique(flat("ids"), return_inverse=True)
+        learnt = n * flat("learns")[text]
         text = text_of[text]
 
         place = np.minimum(np.searchsorted(known, words), len(known) - 1)
@@ -112,12 +113,13 @@ def _looked_up(frequent, tokens: int, distinct: int) -> Callable:
         base = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
         pairs, pair = np.unique((word << 16) | history, return_inverse=True)
         seen = np.bincount(pair, learnt, len(pairs)).astype(np.int64)
+        del learnt
         level = np.minimum(seen, CUTOFF + 2)
 
         def rows(kind, keys, **sums):
-            """One row for each distinct key (id, history, count) with the sums of the other columns."""
+            """One row for each distinct key (id, history, count) with the sums of the other columns, each made when its turn comes."""
             packed, at = np.unique((keys[0] << 24) | (keys[1] << 8) | keys[2], return_inverse=True)
-            out = {name: np.bincount(at, value, len(packed)) for name, value in sums.items()}
+            out = {name: np.bincount(at, value(), len(packed)) for name, value in sums.items()}
             id_ = packed >> 24
             zero = np.zeros(len(packed))
             columns = [zero + kind, ids[id_] if kind != HISTORY else id_, (packed >> 8) & 0xFFFF, packed & 0xFF]
@@ -128,19 +130,17 @@ def _looked_up(frequent, tokens: int, distinct: int) -> Callable:
 
         old = seen > 0
         of_pair = pairs & 0xFFFF
-        nil = np.zeros(len(word), np.int64)
-        there = old[pair]
-        of_level = np.minimum(level, CUTOFF + 1)[pair]
-        gain = np.where(there, np.log10(np.maximum(seen, 1))[pair] - np.log10(history_counts[history]), base[word])
-        new = ~there
+        new = ~old[pair]
+        of_level = np.minimum(level, CUTOFF + 1).astype(np.int8)[pair]
+        gain = lambda: np.where(new, base[word], np.log10(np.maximum(seen, 1))[pair] - np.log10(history_counts)[history])
         return pa.concat_tables(
             [
                 rows(
-                    TEXT, (text, nil, nil), n=n, known=n * (count > 0)[word], base=n * base[word], seen=n * gain,
-                    **{name: n * (of_level == r) for r, name in enumerate(LEVELS, 1)},
+                    TEXT, (text, 0, 0), n=lambda: n, known=lambda: n * (count > 0)[word], base=lambda: n * base[word], seen=lambda: n * gain(),
+                    **{name: lambda r=r: n * (of_level == r) for r, name in enumerate(LEVELS, 1)},
                 ),
-                rows(HISTORY, (of_pair[old], of_pair[old], level[old]), n=np.ones(old.sum()), known=seen[old], base=10 ** base[pairs[old] >> 16]),
-                rows(UNSEEN, (text[new], history[new], nil[new]), n=n[new]),
+                rows(HISTORY, (of_pair[old], of_pair[old], level[old]), n=lambda: np.ones(old.sum()), known=lambda: seen[old], base=lambda: 10 ** base[pairs[old] >> 16]),
+                rows(UNSEEN, (text[new], history[new], 0), n=lambda: n[new]),
             ]
         )
 
