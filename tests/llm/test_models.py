@@ -42,14 +42,12 @@ def test_languages_of_unseen_texts(make_docs):
 
 def test_back_off_model_equals_plain_counting(make_docs, corpus):
     learns = F.col("doc_id") % 4 != 1
-    histories = 3
-    found = {r.doc_id: r for r in katz.log_probabilities(make_docs(corpus), learns, histories, shard_chars=5_000).collect()}
+    found = {r.doc_id: r for r in katz.log_probabilities(make_docs(corpus), learns, 3, shard_chars=5_000).collect()}
     texts = {i: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for i, t in corpus}
     learnt = [i for i in texts if i % 4 != 1]
     count = Counter(w for i in learnt for w in texts[i])
     total = sum(count.values())
-    often = {w for w, _ in Counter({w: n for w, n in count.items() if w}).most_common(histories)}
-    before = lambda i: ["start", *(w if w in often else "other" for w in texts[i][:-1])]
+    before = lambda i: [None, *texts[i][:-1]]
     pairs = Counter(p for i in learnt for p in zip(before(i), texts[i]))
     follow = Counter(h for i in learnt for h in before(i))
     share = katz.kept_shares(Counter(min(n, 7) for n in pairs.values()))
