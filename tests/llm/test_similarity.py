@@ -61,6 +61,15 @@ def test_later_runs_of_lines_go(make_docs):
     assert found[7][0] == "p\nq"
 
 
+def test_long_lines_and_pairs_of_lines_go(make_docs):
+    line = "one two three four five six seven eight nine ten"
+    texts = [(1, f"a\n{line}\nb"), (2, f"c\n{line}\nd"), (3, line), (4, line[:-4]), (5, line[:-4])]
+    pairs = [(10 + i, f"{x}{i}\np{i // 2}\nq{i // 2}\n{x}{i}") for i, x in enumerate("uv" * 20)]
+    found = {r.doc_id: r.text for r in line_runs.without_repeated_runs(make_docs([*texts, *pairs])).collect()}
+    assert [found[i] for i in range(1, 6)] == [texts[0][1], "c\nd", "", line[:-4], line[:-4]]
+    assert all(found[i] == (text if i % 2 == 0 else f"v{i - 10}\nv{i - 10}") for i, text in pairs)
+
+
 def test_long_runs_are_always_found(make_docs, corpus):
     """Every removed line is in an earlier run of two; of longer runs only the edges may stay."""
     import random
