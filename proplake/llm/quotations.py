@@ -16,18 +16,66 @@ LINES = r"""transform(split(text, '\n', -1), line -> struct(
     regexp_replace(line, '^(?:> ?)+', '') as line))"""
 
 
-def _passage(level: str) -> Column:
-    """A hash of the lines of one level, without regard to case, breaks and spacing; null if there are none."""
-    joined = F.expr(f"array_join(transform(filter(lines, x -> x.level = {level}), x -> x.line), ' ')")
-    plain = F.trim(F.regexp_replace(F.lower(joined), r"\s+", " "))
-    return F.when(plain != "", F.xxhash64(plain, F.length(plain)))
+#: Between the passages of a quotation, where a message has own lines.
+BREAK = "\u0001"
+
+
+def _hashes(texts: Column) -> Column:
+    """The distinct hashes of those that have words, without regard to case, breaks and spacing."""
+    plain = F.transform(texts, lambda x: F.trim(F.regexp_replace(F.lower(x), r"\s+", " ")))
+    return F.array_distinct(F.transform(F.filter(plain, lambda x: x != ""), lambda x: F.xxhash64(x, F.length(x))))
+
+
+def _level(level: int) -> Column:
+    """The lines of one level."""
+    return F.expr(f"transform(filter(lines, x -> x.level = {level}), x -> x.line)")
+
+
+def _whole(level: int) -> Column:
+    """A hash of all lines of one level together; null if they have no words."""
+    return F.get(_hashes(F.array(F.array_join(_level(level), " "))), F.lit(0))
+
+
+def _paragraphs(text: Column) -> Column:
+    return F.split(text, r"\n\s*\n")
+
+
+def _part(hashes: Column) -> Column:
+    """Hashes of parts of a message, which no hash of a whole one equals."""
+    return F.transform(hashes, lambda x: F.xxhash64(x, F.lit(1)))
+
+
+def _offered() -> Column:
+    """What others may quote of a message: all its words, also with what it quotes itself, its paragraphs and its lines."""
+    both = F.when(F.col("said").isNotNull() & F.col("quoted").isNotNull(), F.xxhash64("said", "quoted"))
+    parts = _hashes(F.concat(_paragraphs(F.array_join(_level(0), "\n")), _level(0)))
+    return F.concat(F.array_compact(F.array("said", both)), _part(parts))
+
+
+def _asked() -> Column:
+    """(rank, words) of what a message quotes; the more of a message the words are, the higher is the rank."""
+    passages = F.split(F.expr(f"array_join(transform(filter(lines, x -> x.level < 2), x -> if(x.level = 1, x.line, '{BREAK}')), '\n')"), BREAK)
+    paragraphs = _hashes(F.flatten(F.transform(passages, _paragraphs)))
+    both = F.when(F.col("quoted").isNotNull() & F.col("deeper").isNotNull(), F.xxhash64("quoted", "deeper"))
+    ranked = [
+        _part(F.array_except(_hashes(_level(1)), paragraphs)),
+        _part(paragraphs),
+        _hashes(passages),
+        F.array_compact(F.array("quoted")),
+        F.array_compact(F.array(both)),
+    ]
+    with_rank = lambda rank, words: F.transform(words, lambda x: F.struct(F.lit(rank).alias("rank"), x.alias("words")))
+    return F.concat(*(with_rank(rank, words) for rank, words in enumerate(ranked)))
 
 
 def conversations(messages: DataFrame, span: int = 1_000_000) -> DataFrame:
     """(conversation_id, position, message_id, reply_to, level, text) for `messages` (message_id, text).
 
-    A message answers the latest earlier one, by message_id, whose own words
-    are those that it quotes at the first level.  conversation_id is the first
+    A message answers an earlier one, by message_id, whose own words it quotes
+    at the first level.  One that is quoted whole goes before one of which only
+    paragraphs or, failing that, lines are quoted; of several with the same
+    words, that which itself quotes what stands at the second level; then the
+    latest, also where several messages are quoted.  conversation_id is the first
     message of the thread; position counts its messages from 0, each answer
     after what it answers and before later answers to that.  text has no
     quotations.  Null texts and quotations of unknown words answer nothing.
@@ -41,17 +89,19 @@ def conversations(messages: DataFrame, span: int = 1_000_000) -> DataFrame:
         .groupBy("message_id")
         .agg(F.max("text").alias("text"))
         .withColumn("lines", F.expr(LINES))
+        .select("message_id", "lines", _whole(0).alias("said"), _whole(1).alias("quoted"), _whole(2).alias("deeper"))
         .select(
             "message_id",
             F.expr(r"trim(BOTH '\n' FROM array_join(transform(filter(lines, x -> x.level = 0), x -> x.line), '\n'))").alias("text"),
-            _passage("0").alias("said"),
-            _passage("1").alias("quoted"),
+            _offered().alias("offered"),
+            _asked().alias("asked"),
         )
     )
     parsed = kept(parsed)
     part = F.floor(F.col("message_id") / span).alias("part")
-    said = parsed.where("said is not null").select(F.col("said").alias("words"), part, "message_id", F.col("message_id").alias("source"))
-    quoted = parsed.where("quoted is not null").select(F.col("quoted").alias("words"), part, "message_id", F.lit(None).cast("bigint").alias("source"))
+    asked = parsed.select("message_id", F.explode("asked").alias("asked")).select("asked.words", part, "message_id", "asked.rank")
+    quoted = asked.select("words", "part", "message_id", F.lit(None).cast("bigint").alias("source"), "rank")
+    said = parsed.select("message_id", F.explode("offered").alias("words")).select("words", part, "message_id", F.col("message_id").alias("source"), F.lit(None).cast("int").alias("rank"))
     before = Window.partitionBy("words", "part").orderBy("message_id", F.col("source").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
     near = said.union(quoted).withColumn("found", F.max("source").over(before)).where("source is null")
     parts = said.groupBy("words", "part").agg(F.max("source").alias("last")).union(
@@ -59,8 +109,9 @@ def conversations(messages: DataFrame, span: int = 1_000_000) -> DataFrame:
     ).groupBy("words", "part").agg(F.max("last").alias("last"))
     earlier = Window.partitionBy("words").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("earlier", F.max("last").over(earlier)).drop("last")
-    answers = near.join(parts, ["words", "part"]).select("message_id", F.coalesce("found", "earlier").alias("reply_to"))
-    threads = parsed.drop("said", "quoted").join(answers, "message_id", "left")
+    found = near.join(parts, ["words", "part"]).select("message_id", "rank", F.coalesce("found", "earlier").alias("reply_to")).where("reply_to is not null")
+    answers = found.groupBy("message_id").agg(F.max(F.struct("rank", "reply_to"))["reply_to"].alias("reply_to"))
+    threads = parsed.drop("offered", "asked").join(answers, "message_id", "left")
 
     # Each turn doubles the length of the known path towards the first message.
     paths = kept(threads.select("message_id", F.col("reply_to").alias("up"), F.array("message_id").alias("path")))
