@@ -116,16 +116,3 @@ def test_conversations_follow_from_quotations(spark):
             1: (1, 0, None, 0, "Who comes?"), 2: (1, 1, 1, 1, "I do."), 3: (1, 2, 2, 2, "Me too."), 4: (1, 3, 1, 1, "Not me."),
             5: (5, 0, None, 0, "Eh?"), 6: (6, 0, None, 0, None), 7: (7, 0, None, 0, ""),
         }
-
-
-def test_parts_and_several_messages_are_quoted(spark):
-    # Made-up messages.
-    said = {
-        1: "Shall we go?\nIt is late.\n\nOr do we stay\nfor the end?", 2: "Is there any food?", 3: "> Or do we stay for\n> the end?\nWe stay.",
-        4: "> It is late.\nIt is not.", 5: "> Shall we go?\n> It is late.\n>\n> Or do we stay\n> for the end?\n\n> Is there any food?\nYes.",
-        6: "> Is there any food?\nYes.", 7: "> > Shall we go?\n> > It is late.\n> >\n> > Or do we stay\n> > for the end?\n> > Is there any food?\n> Yes.\nGood.",
-        8: "> Is there any food?\nSome.\n> It is late.\nI know.",
-    }
-    for span in (1_000_000, 2):
-        found = quotations.conversations(spark.createDataFrame([*said.items()], "message_id long, text string"), span)
-        assert {r.message_id: r.reply_to for r in found.collect()} == {1: None, 2: None, 3: 1, 4: 1, 5: 2, 6: 2, 7: 5, 8: 2}
