@@ -27,7 +27,7 @@ WHOLE = 1_000_000_000
 
 def _counted(batches):
     """(lang, source, term, n, documents): how often a block's texts have a term, and how many of them."""
-    for block in blocks(batches, size=8 << 20):
+    for block in blocks(batches, size=1 << 20):
         data, text_at = joined(block.column("text"), lower=True)
         inside = LETTERS[data]
         edges = np.flatnonzero(np.diff(inside, prepend=False))
