@@ -27,7 +27,7 @@ from proplake.plans.site_a import LISTING_OUT, route_site_a, split_routed
 from proplake.plans.site_b import route_site_b
 from proplake.schema import LISTING_COLUMNS, TABLES
 from proplake.sources import sinks
-from proplake.sources.tables import page_bodies, read_table, validate_detail_fetches
+from proplake.sources.tables import faulty_fetches, page_bodies, read_table, repeated_captures, sound_captures
 
 
 # ---- discovery ---------------------------------------------------------------
@@ -257,12 +257,12 @@ def resolve_fetch_attempts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scan_detail_fetches(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Valid captures (copies collapsed); invalid rows are written to a
-    quarantine table with their reason."""
-    valid, quarantine = validate_detail_fetches(read_table(spark, tables, "detail_fetches"))
-    folder = os.path.join(sinks.job_dir(spark, "scan_detail_fetches", out_dir), "quarantine")
-    quarantine.write.mode("overwrite").parquet(folder)
-    return valid
+    """Sound captures, each once; faulty rows are written to a quarantine
+    table with their reason."""
+    raw = read_table(spark, tables, "detail_fetches")
+    base = sinks.job_dir(spark, "scan_detail_fetches", out_dir)
+    faulty_fetches(raw).write.mode("overwrite").parquet(os.path.join(base, "quarantine"))
+    return sound_captures(raw, sinks.written(repeated_captures(raw), os.path.join(base, "repeated")))
 
 
 def quarantined_detail_fetches(spark: SparkSession, tables: str) -> DataFrame:
@@ -271,7 +271,7 @@ def quarantined_detail_fetches(spark: SparkSession, tables: str) -> DataFrame:
     out = None
     for store in ("detail_fetches", "fetch_deliveries"):
         raw = spark.read.schema(TABLES["detail_fetches"]).parquet(os.path.join(tables, f"{store}.parquet"))
-        bad = validate_detail_fetches(raw)[1].dropDuplicates(["capture_id"]).select(F.lit(store).alias("store"), *raw.columns, "reason")
+        bad = faulty_fetches(raw).dropDuplicates(["capture_id"]).select(F.lit(store).alias("store"), *raw.columns, "reason")
         out = bad if out is None else out.unionByName(bad)
     return out
 
@@ -403,9 +403,8 @@ def append_listings_jsonl(spark: SparkSession, tables: str, out_dir: str | None
         routed = _write_routed(spark, _routed(spark, tables, source), f"append_listings_jsonl/{job}", out_dir)
         listings, _rejects = split_routed(routed, source)
         file = listing_files.FILE_A if source == "a" else listing_files.FILE_B
-        lines, new = sinks.append_listing_lines(spark, listings, os.path.join(base, "listings"), file)
-        sinks.append_text_log(spark, new.select(F.col("property_url").alias("value")),
-                              os.path.join(base, f"fetched_urls_{source}.csv"))
+        lines = sinks.append_listing_lines(spark, listings, os.path.join(base, "listings"), file,
+                                           os.path.join(base, f"fetched_urls_{source}.csv"))
         out = lines if out is None else out.unionByName(lines)
     return out
 

@@ -19,18 +19,24 @@ from proplake.schema import LISTING_COLUMNS, LISTING_FIELDS
 
 FILE_A = "properties_a.jsonl"
 FILE_B = "properties_b.jsonl"
+#: What a line must hold to end a list whose first item is an object and whose second is a number.
+CLOSED_LIST = r"\}\s*,\s*[-+0-9.eE]+\s*\]"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Adds ``v`` (the parsed line) and ``valid`` (one JSON object and nothing else).
 
     The line is read as the first of two items of a list, as the parser alone
-    would ignore what follows the object.  Of repeated keys the last counts."""
+    would ignore what follows the object.  A line that may close that list
+    itself must also fit into an object: no text can close both.  Of repeated
+    keys the last counts."""
     V.last_of_repeated_keys(lines.sparkSession)
+    fits = F.try_parse_json(F.concat(F.lit('{"a":'), F.col("line"), F.lit(',"b":0}'))).isNotNull()
     item = lambda i, kind: F.try_variant_get(F.col("_list"), f"$[{i}]", kind)
     listed = lines.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(",0]"))))
     alone = F.schema_of_variant(item(0, "variant")).startswith("OBJECT") & (item(1, "int") == 0) & item(2, "variant").isNull()
-    return listed.withColumn("valid", F.coalesce(alone, F.lit(False))).withColumn("v", item(0, "variant")).drop("_list")
+    closed = F.when(F.col("line").rlike(CLOSED_LIST), fits).otherwise(True)
+    return listed.withColumn("valid", F.coalesce(alone & closed, F.lit(False))).withColumn("v", item(0, "variant")).drop("_list")
 
 
 def _path(key: str) -> str:

@@ -59,24 +59,61 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
-STORE = "property_url string, line string, file string"
-
-
-def append_listing_lines(spark: SparkSession, listings: DataFrame, folder: str, file: str) -> tuple[DataFrame, DataFrame]:
-    """Append listings as JSON lines (every key, nulls kept) to the listing
-    store at ``folder``, partitioned by file name.  URLs already in the store
-    are not written again, so appending a batch twice adds nothing.  Returns
-    the store's lines for ``file`` and the URLs that are new."""
-    batch = listings.select(
-        "property_url", listing_json_line().alias("line"), F.lit(file).alias("file")
-    ).dropDuplicates(["property_url"])
-    if exists(spark, folder):
-        have = spark.read.schema(STORE).parquet(folder).filter(F.col("file") == file).select("property_url")
-        batch = batch.join(have, "property_url", "left_anti")
+STORE = "property_url string, line string, file string, batch string"
+COMMITTED = "file string, batch string, content string, lines bigint"
+
+
+def _fingerprint(lines: DataFrame) -> str:
+    """A name for a set of lines, whatever their order."""
+    n, total, mixed = lines.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("property_url", "line").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("line", "property_url"))
+    ).first()
+    return f"{n}-{int(total or 0) % 2**64:016x}-{(mixed or 0) % 2**64:016x}"
+
+
+def committed_batches(spark: SparkSession, folder: str, file: str) -> DataFrame:
+    """(file, batch, content, lines) of the batches appended to ``file`` in the
+    listing store, one row each; ``content`` is a fingerprint of what was handed in."""
+    log = f"{folder}_committed"
+    if not exists(spark, log):
+        return spark.createDataFrame([], COMMITTED)
+    return spark.read.schema(COMMITTED).parquet(log).filter(F.col("file") == file)
+
+
+def stored_lines(spark: SparkSession, folder: str, file: str) -> DataFrame:
+    """(property_url, file, line) of the committed batches of ``file``."""
+    committed = committed_batches(spark, folder, file)
+    if not exists(spark, folder):
+        return spark.createDataFrame([], "property_url string, file string, line string")
+    lines = spark.read.schema(STORE).option("basePath", folder).parquet(folder).filter(F.col("file") == file)
+    return lines.join(F.broadcast(committed), ["file", "batch"], "left_semi").select("property_url", "file", "line")
+
+
+def append_listing_lines(spark: SparkSession, listings: DataFrame, folder: str, file: str, url_log: str) -> DataFrame:
+    """Append listings as JSON lines (every key, nulls kept) to ``file`` in the
+    listing store at ``folder``, and their URLs to the completed-URL log at
+    ``url_log``.  Returns all lines of ``file``.
+
+    A batch goes to a part of its own and counts once it is in the log of
+    committed batches; what a job left that was cut short never does.  A batch
+    that the log holds is recognised by its content, without a look at the
+    stored lines.  URLs that an earlier batch brought are not stored twice."""
+    batch = listings.select("property_url", listing_json_line().alias("line")).dropDuplicates(["property_url"])
     batch = written(batch, f"{folder}_batches")
-    batch.write.mode("append").partitionBy("file").parquet(folder)
-    lines = spark.read.schema(STORE).parquet(folder).filter(F.col("file") == file)
-    return lines.select("property_url", "file", "line"), batch.select("property_url")
+    content = _fingerprint(batch)
+    committed = committed_batches(spark, folder, file)
+    if committed.filter(F.col("content") == content).isEmpty():
+        if not committed.isEmpty():
+            batch = batch.join(stored_lines(spark, folder, file), "property_url", "left_anti")
+        name = str(uuid.uuid4())
+        part = f"{folder}/file={file}/batch={name}"
+        batch.write.parquet(part)
+        new = spark.read.schema("property_url string").parquet(part)
+        append_text_log(spark, new.select(F.col("property_url").alias("value")), url_log)
+        new.agg(F.count(F.lit(1)).alias("lines")).select(
+            F.lit(file).alias("file"), F.lit(name).alias("batch"), F.lit(content).alias("content"), "lines"
+        ).write.mode("append").parquet(f"{folder}_committed")
+    return stored_lines(spark, folder, file)
 
 
 def append_text_log(spark: SparkSession, lines: DataFrame, folder: str) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proplake import schema
@@ -32,20 +32,37 @@ def page_bodies(captures: DataFrame, source: str | None = None) -> DataFrame:
     return out
 
 
-def validate_detail_fetches(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split detail captures into (valid, quarantine).
+def fetch_fault() -> Column:
+    """The first rule that a fetch row breaks, NULL for a sound one.
 
-    A row is valid when exactly one of status and error is NULL, html is NULL
-    exactly when status is NULL, attempt is at least 1 and source is 'a' or
-    'b'.  Valid copies with equal capture_id collapse to one row; invalid rows
-    go to the quarantine frame with the first rule they break."""
-    reason = (
+    Exactly one of status and error is NULL, html is NULL exactly when status
+    is, attempt is at least 1 and source is 'a' or 'b'."""
+    return (
         F.when(F.col("status").isNull() == F.col("error").isNull(), F.lit("status_error_both_or_neither"))
         .when(F.col("html").isNull() != F.col("status").isNull(), F.lit("html_status_mismatch"))
         .when(F.col("attempt").isNull() | (F.col("attempt") < 1), F.lit("bad_attempt"))
         .when(~F.coalesce(F.col("source").isin("a", "b"), F.lit(False)), F.lit("bad_source"))
     )
-    tagged = raw.withColumn("_reason", reason)
-    valid = tagged.filter(F.col("_reason").isNull()).drop("_reason").dropDuplicates(["capture_id"])
-    quarantine = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return valid, quarantine
+
+
+def faulty_fetches(raw: DataFrame) -> DataFrame:
+    """The fetch rows that break a rule, with the ``reason``."""
+    return raw.withColumn("reason", fetch_fault()).filter(F.col("reason").isNotNull())
+
+
+def repeated_captures(raw: DataFrame) -> DataFrame:
+    """capture_id and ``first``, the place of the copy that counts, of each
+    sound capture that was delivered more than once.  Only ids and places in
+    the files are shuffled."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    slim = raw.filter(fetch_fault().isNull()).select("capture_id", place.alias("place"))
+    return slim.groupBy("capture_id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+
+
+def sound_captures(raw: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The sound fetch rows, one for each capture_id.  ``repeated`` is what
+    ``repeated_captures`` found, best read from a written table: its size is
+    then known, and while it is small, no page is shuffled."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    sound = raw.filter(fetch_fault().isNull()).select("*", place.alias("place"))
+    return sound.join(repeated, "capture_id", "left").filter("first is null or first = place").select(raw.columns)

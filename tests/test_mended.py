@@ -15,6 +15,7 @@ def test_only_single_objects_are_listing_lines(spark):
     lines = {
         '{"price": 1}': True, ' {"price": 1} ': True, '{"price": 1, "price": 2}': True, '{"price": 1} trailing': False,
         '{"price": 1}{"price": 2}': False, '{"price": 1},{"price": 2}': False, '{"price": 1},0': False, '{"price": NaN}': False,
+        '{"price": 1},0] junk': False, '{"price": 1} , 0.0 ]': False, '{"price": 1},"b":0} junk': False, '{"price": [{"x": 1},0]}': True,
         '[{"price": 1}]': False, '{"price": ': False, "": False, "null": False,
     }
     frame = spark.createDataFrame([(i, "f", line) for i, line in enumerate(lines)], "line_id long, file string, line string")
