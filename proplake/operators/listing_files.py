@@ -246,15 +246,11 @@ def listing_json_line(listing_cols=LISTING_COLUMNS) -> Column:
 def csv_cells(df: DataFrame) -> DataFrame:
     """The 34 listing columns as CSV cell text: doubles in plain decimal
     without exponent (shortest text that reads back to the same value)."""
-    out = []
-    for name, t in LISTING_FIELDS:
-        c = F.col(name)
-        if t.simpleString() == "double":
-            c = F.when(F.col(name).isNull(), F.lit(None).cast("string")).otherwise(_plain_double(F.col(name)))
-        else:
-            c = c.cast("string")
-        out.append(c.alias(name))
-    return df.select(*out)
+    doubles = [name for name, t in LISTING_FIELDS if t.simpleString() == "double"]
+    # One function for all of them: written out for each, it outgrows a compiled method.
+    texts = F.transform(F.array(*doubles), lambda x: F.when(x.isNotNull(), _plain_double(x)))
+    return df.withColumn("_texts", texts).select(
+        *[(F.col("_texts")[doubles.index(name)] if name in doubles else F.col(name).cast("string")).alias(name) for name, _ in LISTING_FIELDS])
 
 
 def _plain_double(x: Column) -> Column:

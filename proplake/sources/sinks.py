@@ -130,6 +130,6 @@ def export_csv(listings: DataFrame, folder: str) -> None:
 
 
 def read_csv_strings(spark: SparkSession, folder: str) -> DataFrame:
-    opts = dict(CSV_OPTIONS)
-    opts["emptyValue"] = ""
-    return spark.read.options(**opts).csv(folder)
+    """An exported CSV dataset, every column as text.  An empty field is NULL, a quoted empty one an empty string."""
+    options = CSV_OPTIONS | {"emptyValue": "", "nullValue": "\0"}  # whatever stands for NULL can't stand for an empty string, too
+    return spark.read.options(**options).csv(folder)

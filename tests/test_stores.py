@@ -64,3 +64,11 @@ def test_a_batch_cut_short_does_not_count(spark, out_dir):
     assert first.count() == sinks.stored_lines(spark, store, "f.jsonl").count() == 1
     again = sinks.append_listing_lines(spark, listings(spark, "u2", "u3"), store, "f.jsonl", f"{out_dir}/log")
     assert sorted(r.property_url for r in again.collect()) == ["u1", "u2", "u3"]
+
+
+def test_exported_text_reads_back_unchanged(spark, out_dir):
+    texts = [None, "", " padded ", 'a "b", c', "two\nlines", "back\\slash", '"']
+    rows = [(f"u{i}", *[None] * 9, text, *[None] * 22, f"u{i}") for i, text in enumerate(texts)]
+    sinks.export_csv(spark.createDataFrame(rows, LISTING_SCHEMA), f"{out_dir}/csv")
+    found = {r.property_url: r for r in sinks.read_csv_strings(spark, f"{out_dir}/csv").collect()}
+    assert [found[f"u{i}"].city for i in range(len(texts))] == texts and found["u0"].price is None
