@@ -21,7 +21,7 @@ from proplake.functions.geo import region as _region
 from proplake.functions.markup import markup
 from proplake.functions.urls import canonical_url as _canonical_url
 from proplake.functions.urls import path_fields
-from proplake.operators import attempts, attributes, discovery, jsonld, listing_files, logs, monitoring
+from proplake.operators import attempts, attributes, discovery, jsonld, listing_files, logs, market, monitoring
 from proplake.operators import text_fields as tf
 from proplake.plans.site_a import LISTING_OUT, route_site_a, split_routed
 from proplake.plans.site_b import route_site_b
@@ -176,6 +176,10 @@ def jsonld_listing_core(spark: SparkSession, tables: str, location_from: str | N
     return jsonld.jsonld_listing_core(_bodies(spark, tables, "a"), location_from)
 
 
+def jsonld_location(spark: SparkSession, tables: str) -> DataFrame:
+    return jsonld.jsonld_location(_bodies(spark, tables, "a"))
+
+
 def decode_entities(spark: SparkSession, tables: str) -> DataFrame:
     core = jsonld_listing_core(spark, tables).filter(F.col("address").isNotNull())
     return core.select("capture_id", tf.decode_entities(F.col("address")).alias("address_decoded"))
@@ -379,6 +383,19 @@ def dedup_export_listings(spark: SparkSession, tables: str, out_dir: str | None
     return kept
 
 
+def combined_listings(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """The listings of both sites as one dataset, written and read back; lines
+    that are not JSON objects are written aside."""
+    base = sinks.job_dir(spark, "combined_listings", out_dir)
+    typed = sinks.written(market.typed_by_site(_lines(spark, tables)), os.path.join(base, "typed"))
+    typed.filter("not valid").select("line_id", "file", "line").write.mode("overwrite").parquet(os.path.join(base, "bad_lines"))
+    return sinks.written(market.combined_listings(typed), os.path.join(base, "combined"))
+
+
+def cross_site_price_check(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    return market.cross_site_price_check(combined_listings(spark, tables, out_dir))
+
+
 def relisted_properties(spark: SparkSession, tables: str) -> DataFrame:
     return listing_files.relisted_properties(_lines(spark, tables))
 

@@ -69,7 +69,7 @@ def with_leaves(parsed: DataFrame, keys=LISTING_COLUMNS) -> DataFrame:
     return staged.withColumns({f"_k{i}": V.leaf_kind(F.col(f"_l{i}")) for i in range(len(keys))})
 
 
-def _leaf_typed(i: int, dtype) -> Column:
+def leaf_typed(i: int, dtype) -> Column:
     leaf, kind = F.col(f"_l{i}"), F.col(f"_k{i}")
     t = dtype.simpleString()
     if t == "int":
@@ -84,7 +84,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     it is not valid, and the 34 typed columns."""
     return with_leaves(parse_lines(lines)).select(
         "line_id", "file", "valid", F.when(~F.col("valid"), F.col("line")).alias("line"),
-        *[_leaf_typed(i, t).alias(name) for i, (name, t) in enumerate(LISTING_FIELDS)],
+        *[leaf_typed(i, t).alias(name) for i, (name, t) in enumerate(LISTING_FIELDS)],
     )
 
 
