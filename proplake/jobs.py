@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from proplake.functions.geo import region as _region
 from proplake.functions.markup import markup
 from proplake.functions.urls import canonical_url as _canonical_url
 from proplake.functions.urls import path_fields
-from proplake.operators import attempts, attributes, discovery, jsonld, listing_files, logs, market, monitoring
+from proplake.operators import attempts, attributes, discovery, jsonld, listing_files, logs, market, monitoring, pricing
 from proplake.operators import text_fields as tf
 from proplake.plans.site_a import LISTING_OUT, route_site_a, split_routed
 from proplake.plans.site_b import route_site_b
@@ -396,6 +397,23 @@ def cross_site_price_check(spark: SparkSession, tables: str, out_dir: str | None
     return market.cross_site_price_check(combined_listings(spark, tables, out_dir))
 
 
+def price_model(spark: SparkSession, tables: str, out_dir: str | None = None, folds: int = 5) -> DataFrame:
+    """Each sale's price beside the one that a model of the other listings
+    predicts.  A model of all sales is saved under ``model``, for new listings."""
+    base = sinks.job_dir(spark, "price_model", out_dir)
+    listings = pricing.sales(read_table(spark, tables, "clean_listings"))
+    coder = pricing.features().fit(listings)
+    prepared = sinks.written(pricing.prepare(listings, coder, folds), os.path.join(base, "prepared"))
+    if not prepared.isEmpty():
+        PipelineModel([coder, pricing.fit(prepared)]).write().overwrite().save(os.path.join(base, "model"))
+    return pricing.price_of_others(prepared, folds)
+
+
+def price_listings(listings: DataFrame, model: str) -> DataFrame:
+    """New listings with the ``predicted_price`` of a saved model."""
+    return pricing.predicted_price(PipelineModel.load(model), listings).select(*listings.columns, "predicted_price")
+
+
 def relisted_properties(spark: SparkSession, tables: str) -> DataFrame:
     return listing_files.relisted_properties(_lines(spark, tables))
 

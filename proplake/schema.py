@@ -96,7 +96,33 @@ LISTING_LINES = T.StructType([
 COMPLETED_URLS = T.StructType([T.StructField("url", S), T.StructField("file", S)])
 DEAD_LETTERS = T.StructType([T.StructField("line", S), T.StructField("file", S)])
 
+CLEAN_LISTINGS = T.StructType([
+    T.StructField("listing_id", L),
+    T.StructField("property_url", S),
+    T.StructField("property_type", S),
+    T.StructField("property_subtype", S),
+    T.StructField("price", D),
+    T.StructField("price_type", S),
+    T.StructField("living_area_m2", D),
+    T.StructField("total_area_m2", D),
+    T.StructField("bedrooms", I),
+    T.StructField("bathrooms", I),
+    T.StructField("facades", I),
+    T.StructField("building_year", I),
+    T.StructField("postal_code", I),
+    T.StructField("city", S),
+    T.StructField("latitude", D),
+    T.StructField("longitude", D),
+    T.StructField("epc_score", S),
+    T.StructField("state_of_the_building", S),
+    T.StructField("has_garage", I),
+    T.StructField("has_garden", I),
+    T.StructField("has_terrace", I),
+    T.StructField("has_elevator", I),
+])
+
 TABLES = {
+    "clean_listings": CLEAN_LISTINGS,
     "detail_fetches": DETAIL_FETCHES,
     "search_fetches": SEARCH_FETCHES,
     "listing_lines": LISTING_LINES,
