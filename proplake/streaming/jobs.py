@@ -1,14 +1,17 @@
 """Structured Streaming jobs over captures and listing lines arriving as files.
 
-Each job reads its table as a file stream (``maxFilesPerTrigger`` bounds a
-micro-batch), and a ``foreachBatch`` writer merges the batch into a state
-table that lives under the job's folder (by default under the session's
-checkpoint directory).  State tables are versioned by batch id: batch ``n``
-reads the newest version written by an earlier batch and writes version ``n``,
-so a replayed batch rewrites the same version and a restart resumes from the
-stream checkpoint without double counting.  Every merge is associative
-(``min`` per key, or a distinct set), so the final state never depends on
-arrival order, and equals the batch job over the whole table.
+Each job is a grouped aggregation over a file stream.  Spark keeps the state of
+every key in its state store and recovers it from the checkpoint, so a batch
+touches the keys that it brings and no others.  What changes is written to a
+log, one part per batch: a replayed batch writes its part again, and a restart
+goes on where the stream stopped.  All aggregates are associative (``min`` per
+key), so the result never depends on arrival order and equals that of the batch
+job over the whole table.
+
+The newest row per key of the log is what the stream knows.  State grows with
+the number of keys; for many millions, set Spark's
+``spark.sql.streaming.stateStore.providerClass`` to its RocksDB provider, which
+keeps them on disk.
 """
 
 from __future__ import annotations
@@ -21,12 +24,10 @@ from pyspark.sql import types as T
 
 from proplake import schema
 from proplake.operators import attempts, discovery, listing_files
-from proplake.plans.site_a import route_site_a
-from proplake.plans.site_b import route_site_b
+from proplake.plans.site_a import LISTING_OUT, parsed_page_a, routed, split_routed, with_listing_a
+from proplake.plans.site_b import parsed_page_b, with_listing_b
 from proplake.sources import sinks
 
-VERSION_PREFIX = "v="
-
 
 def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A file stream over the table's Parquet files (file or folder)."""
@@ -37,41 +38,28 @@ def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trig
     )
 
 
-def _fs(spark, path):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    fs, jpath = _fs(spark, folder)
-    if not fs.exists(jpath):
-        return []
-    out = []
-    for st in fs.listStatus(jpath):
-        name = st.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
-                st.getPath(), "_SUCCESS")):
-            out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
-
-
-def latest_state(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    versions = [v for v in _versions(spark, folder) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(folder, f"{VERSION_PREFIX}{versions[-1]}"))
+def log_changes(grouped: DataFrame, base: str, shape=lambda batch: batch) -> DataFrame:
+    """Run a streaming aggregation over all files that have arrived, and append
+    the rows of the keys that changed to the log under ``base``, after
+    ``shape``.  Returns the log with the ``batch`` of each row."""
+    log = os.path.join(base, "changes")
 
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        shape(batch).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
-def merge_state(spark: SparkSession, folder: str, batch_id: int, batch_part: DataFrame, merge) -> None:
-    """Write version ``batch_id`` = merge(previous version, this batch)."""
-    prev = latest_state(spark, folder, before=batch_id)
-    merged = merge(batch_part if prev is None else prev.unionByName(batch_part))
-    merged.write.mode("overwrite").parquet(os.path.join(folder, f"{VERSION_PREFIX}{batch_id}"))
+    writer = grouped.writeStream.outputMode("update").foreachBatch(on_batch)
+    writer.option("checkpointLocation", os.path.join(base, "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    spark = grouped.sparkSession
+    kind = shape(spark.createDataFrame([], grouped.schema)).schema.add("batch", T.LongType())
+    if not sinks.exists(spark, log):
+        return spark.createDataFrame([], kind)
+    return spark.read.schema(kind).parquet(log)
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def newest(log: DataFrame, *keys: str) -> DataFrame:
+    """The last row of each key in a log of changes."""
+    columns = [c for c in log.columns if c not in keys]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch").alias("_row")).select(*keys, "_row.*")
 
 
 # ---- fetch outcomes ------------------------------------------------------------
@@ -80,138 +68,70 @@ def stream_fetch_outcomes(spark: SparkSession, tables: str, out_dir: str | None
                           max_files_per_trigger: int = 1) -> DataFrame:
     """Keep each URL's fetch outcome up to date as attempt rows stream in."""
     base = sinks.job_dir(spark, "stream_fetch_outcomes", out_dir)
-    state = os.path.join(base, "slots")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_state(spark, state, batch_id, attempts.attempt_slots(batch), attempts.merge_slots)
-
-    src = stream_table(spark, tables, "detail_fetches", max_files_per_trigger)
-    _run(src.writeStream.foreachBatch(on_batch), os.path.join(base, "checkpoint"))
-    slots = latest_state(spark, state)
-    if slots is None:
-        return attempts.outcomes_from_slots(attempts.attempt_slots(
-            spark.createDataFrame([], schema.DETAIL_FETCHES))).drop("seq")
-    return attempts.outcomes_from_slots(slots).drop("seq")
+    arriving = attempts.classified(stream_table(spark, tables, "detail_fetches", max_files_per_trigger)).drop("html")
+    log = log_changes(attempts.attempt_slots(arriving), base, attempts.outcomes_from_slots)
+    return newest(log, "source", "url").drop("seq", "batch")
 
 
 # ---- discovered URLs -------------------------------------------------------------
 
-def _pairs_merge(df: DataFrame) -> DataFrame:
-    return df.groupBy("url", "capture_id").agg(F.min("fetched_at").alias("fetched_at"))
-
-
 def stream_discovered_urls(spark: SparkSession, tables: str, out_dir: str | None = None,
                            max_files_per_trigger: int = 1) -> DataFrame:
     """In-scope site-A URLs with the first time a page showed them and the
-    number of distinct pages showing them.  State: distinct (url, capture_id)."""
+    number of distinct pages showing them."""
     base = sinks.job_dir(spark, "stream_discovered_urls", out_dir)
-    state = os.path.join(base, "pairs")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        pages = discovery.page_links(batch.filter((F.col("source") == "a") & F.col("html").isNotNull()), "contains")
-        occ = discovery.drop_banned_links(discovery.explode_links(pages, keep=("capture_id", "fetched_at")))
-        merge_state(spark, state, batch_id, _pairs_merge(occ), _pairs_merge)
-
-    src = stream_table(spark, tables, "search_fetches", max_files_per_trigger)
-    _run(src.writeStream.foreachBatch(on_batch), os.path.join(base, "checkpoint"))
-    pairs = latest_state(spark, state)
-    if pairs is None:
-        return spark.createDataFrame([], "url string, first_seen_at timestamp, n_pages bigint")
-    return pairs.groupBy("url").agg(F.min("fetched_at").alias("first_seen_at"),
-                                    F.count(F.lit(1)).alias("n_pages"))
+    arriving = stream_table(spark, tables, "search_fetches", max_files_per_trigger)
+    pages = discovery.page_links(arriving.filter((F.col("source") == "a") & F.col("html").isNotNull()), "contains")
+    shown = discovery.drop_banned_links(discovery.explode_links(pages, keep=("capture_id", "fetched_at")))
+    log = log_changes(shown.groupBy("url", "capture_id").agg(F.min("fetched_at").alias("fetched_at")), base)
+    return log.groupBy("url").agg(F.min("fetched_at").alias("first_seen_at"), F.countDistinct("capture_id").alias("n_pages"))
 
 
 # ---- listing-file deduplication ------------------------------------------------------
 
-_KEYS = ["_k_lat", "_k_lon", "_k_area", "_k_price"]
-
-
-def _dedup_part(nums: DataFrame) -> DataFrame:
-    keyed = nums.select(
-        *listing_files.dedup_keys(F.col("latitude"), F.col("longitude"), F.col("living_area_m2"),
-                                  F.col("total_area_m2"), F.col("price")),
-        F.struct(*listing_files.DEDUP_COLUMNS).alias("row"))
-    return keyed.groupBy(*_KEYS).agg(F.min("row").alias("row"))
-
-
-def _dedup_merge(df: DataFrame) -> DataFrame:
-    return df.groupBy(*_KEYS).agg(F.min("row").alias("row"))
-
-
 def stream_dedup_listing_lines(spark: SparkSession, tables: str, out_dir: str | None = None,
                                max_files_per_trigger: int = 1, file: str = listing_files.FILE_A) -> DataFrame:
-    """Deduplicate the site-A listing file continuously: one state entry per
-    key group holding its lowest line; late lower line_ids replace it."""
+    """Deduplicate the site-A listing file continuously: of each key group its
+    lowest line; late lower line_ids replace it.  Lines that are not JSON
+    objects are appended to ``bad_lines``."""
     base = sinks.job_dir(spark, "stream_dedup_listing_lines", out_dir)
-    state = os.path.join(base, "groups")
-    bad_dir = os.path.join(base, "bad_lines")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        mine = batch.filter(F.col("file") == file)
-        parsed = listing_files.parse_lines(mine)
-        parsed.filter(~F.col("valid")).select("line_id", "file", "line").write.mode("overwrite").parquet(
-            os.path.join(bad_dir, f"batch={batch_id}"))
-        merge_state(spark, state, batch_id, _dedup_part(listing_files.listing_numbers(mine, file)), _dedup_merge)
+    lines = stream_table(spark, tables, "listing_lines", max_files_per_trigger).filter(F.col("file") == file)
+    bad = listing_files.parse_lines(lines).filter(~F.col("valid")).select("line_id", "file", "line").writeStream.format("parquet")
+    bad.option("checkpointLocation", os.path.join(base, "bad_lines_checkpoint")).trigger(availableNow=True).start(
+        os.path.join(base, "bad_lines")).awaitTermination()
 
-    src = stream_table(spark, tables, "listing_lines", max_files_per_trigger)
-    _run(src.writeStream.foreachBatch(on_batch), os.path.join(base, "checkpoint"))
-    groups = latest_state(spark, state)
-    if groups is None:
-        return spark.createDataFrame([], "line_id bigint, property_url string, latitude double, longitude double, "
-                                         "living_area_m2 double, total_area_m2 double, price double")
-    return groups.select("row.*")
+    numbers = listing_files.listing_numbers(lines, file)
+    keys = listing_files.dedup_keys(*map(F.col, ("latitude", "longitude", "living_area_m2", "total_area_m2", "price")))
+    first = F.min(F.struct(*listing_files.DEDUP_COLUMNS)).alias("row")
+    log = log_changes(numbers.groupBy(*keys).agg(first), base)
+    return log.groupBy("_k_lat", "_k_lon", "_k_area", "_k_price").agg(F.min("row").alias("row")).select("row.*")
 
 
 # ---- incremental ingest ------------------------------------------------------------
 
 def incremental_ingest(spark: SparkSession, tables: str, out_dir: str | None = None,
                        max_files_per_trigger: int = 1) -> DataFrame:
-    """Ingest detail captures of both sites as they arrive.
-
-    Per batch: the batch's attempt rows are added to an attempt log (bodies
-    kept only for status 200), every URL the batch touched is resolved again
-    over its whole log, and resolved URLs are routed to listings or rejects.
-    Listings, rejects and ledger rows are written to the batch's own
-    partition, so a replay overwrites them; the ledger's newest entry per URL
-    is its state.  URLs still pending write nothing and retry when more
-    attempts arrive."""
+    """Ingest detail captures of both sites as they arrive: source, url, state
+    ('listed' or 'rejected') and reason of every resolved URL.
+
+    The state of a URL is its attempts with the fields of their pages.  Each
+    batch logs the new route of the URLs that it brings: a listing, a reject,
+    or pending, when it reopens one.  After the last batch the tables
+    ``listings`` and ``rejects`` are written from the newest routes, so a URL's
+    new row replaces its old one."""
     base = sinks.job_dir(spark, "incremental_ingest", out_dir)
-    log_dir = os.path.join(base, "attempt_log")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        slim = batch.withColumn("html", F.when(F.col("status") == 200, F.col("html")))
-        slim.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch={batch_id}"))
-        touched = batch.select("source", "url").distinct()
-        log_schema = T.StructType(schema.DETAIL_FETCHES.fields + [T.StructField("batch", T.IntegerType())])
-        log = spark.read.schema(log_schema).parquet(log_dir).filter(
-            F.col("batch") <= batch_id).drop("batch")
-        rows = log.join(touched, ["source", "url"], "left_semi")
-        for source, route in (("a", route_site_a), ("b", route_site_b)):
-            routed = route(rows.filter(F.col("source") == source))
-            folder = os.path.join(base, "routed", f"source={source}", f"batch={batch_id}")
-            routed.write.mode("overwrite").parquet(folder)
-            written = spark.read.parquet(folder)
-            written.filter(F.col("reason").isNull()).drop("reason", "outcome").write.mode("overwrite").parquet(
-                os.path.join(base, "listings", f"source={source}", f"batch={batch_id}"))
-            written.filter(F.col("reason").isNotNull()).select("url", "reason", "outcome").write.mode(
-                "overwrite").parquet(os.path.join(base, "rejects", f"source={source}", f"batch={batch_id}"))
-            written.select(
-                "url",
-                F.when(F.col("reason").isNull(), F.lit("listed")).otherwise(F.lit("rejected")).alias("state"),
-                "reason",
-            ).unionByName(
-                touched.filter(F.col("source") == source).join(written, "url", "left_anti").select(
-                    "url", F.lit("pending").alias("state"), F.lit(None).cast("string").alias("reason"))
-            ).write.mode("overwrite").parquet(os.path.join(base, "ledger", f"source={source}", f"batch={batch_id}"))
-
-    src = stream_table(spark, tables, "detail_fetches", max_files_per_trigger)
-    _run(src.writeStream.foreachBatch(on_batch), os.path.join(base, "checkpoint"))
-    ledger_dir = os.path.join(base, "ledger")
-    if not sinks.exists(spark, ledger_dir):
-        return spark.createDataFrame([], "source string, url string, state string, reason string")
-    ledger = spark.read.parquet(ledger_dir)
-    newest = ledger.groupBy("source", "url").agg(
-        F.max_by(F.struct("state", "reason"), F.col("batch")).alias("s"))
-    # A late attempt can reopen a URL that had an outcome.
-    return newest.select("source", "url", F.col("s.state").alias("state"), F.col("s.reason").alias("reason")).filter(
-        F.col("state") != "pending")
+    arriving = stream_table(spark, tables, "detail_fetches", max_files_per_trigger).filter(F.col("source").isin("a", "b"))
+    of = {s: F.when(F.col("source") == s, F.col("html")) for s in "ab"}
+    # Both sites' pages are located in one pass, so that each file is read once.
+    rows = attempts.classified(arriving).withColumns({"_a": parsed_page_a(of["a"]), "_b": parsed_page_b(of["b"])}).drop("html")
+    rows = with_listing_b(with_listing_a(rows, "_a", "_page_a"), "_b", "_page_b")
+    rows = rows.withColumn("page", F.when(F.col("source") == "a", F.col("_page_a")).otherwise(F.col("_page_b"))).drop("_page_a", "_page_b")
+
+    log = log_changes(attempts.attempt_slots(rows, "page"), base, routed)
+    routes = sinks.written(newest(log, "source", "url").filter(F.col("outcome") != "pending"), os.path.join(base, "routes"))
+    parts = {s: split_routed(routes.filter(F.col("source") == s), s) for s in "ab"}
+    listings = [listings.select(F.lit(s).alias("source"), *LISTING_OUT) for s, (listings, _) in parts.items()]
+    listings[0].union(listings[1]).write.mode("overwrite").parquet(os.path.join(base, "listings"))
+    parts["a"][1].union(parts["b"][1]).write.mode("overwrite").parquet(os.path.join(base, "rejects"))
+    state = F.when(F.col("reason").isNull(), "listed").otherwise("rejected")
+    return routes.select("source", "url", state.alias("state"), "reason")

@@ -1,12 +1,15 @@
 """Streaming jobs fed the tables in several files, out of order, with a
 replayed file: their final state must equal the batch jobs."""
 
+import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 
 from proplake import jobs, streaming
+from proplake.schema import DETAIL_FETCHES
 
 
 def _split(tables, name, parts, folder):
@@ -42,16 +45,40 @@ def test_stream_dedup_equals_batch(spark, tables):
     assert _as_set(got) == _as_set(want)
 
 
-def test_incremental_ingest_restart_equals_batch(spark, tables):
-    root = tempfile.mkdtemp(prefix="stream-in-")
+def test_incremental_ingest_stores_what_the_batch_jobs_give(spark, tables):
+    root, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
     folder = os.path.join(root, "detail_fetches.parquet")
-    _split(tables, "detail_fetches", 3, folder)
-    out = tempfile.mkdtemp(prefix="stream-out-")
-    first = streaming.incremental_ingest(spark, root, out_dir=out)
-    again = streaming.incremental_ingest(spark, root, out_dir=out)  # restart: nothing new to read
-    assert _as_set(first) == _as_set(again)
-    routed_a = jobs._routed(spark, tables, "a").selectExpr("'a' as source", "url", "reason")
-    routed_b = jobs._routed(spark, tables, "b").selectExpr("'b' as source", "url", "reason")
-    want = {(r.source, r.url, r.reason) for r in routed_a.collect()} | {
-        (r.source, r.url, r.reason) for r in routed_b.collect()}
-    assert {(r.source, r.url, r.reason) for r in first.collect()} == want
+    _split(tables, "detail_fetches", 4, os.path.join(root, "all"))
+    os.makedirs(folder)
+    files = sorted(os.scandir(os.path.join(root, "all")), key=lambda f: f.name)
+    for arrived in (files[:2], files[2:], []):  # then a restart with nothing new
+        for file in arrived:
+            shutil.copy(file.path, folder)
+        ledger = streaming.incremental_ingest(spark, root, out_dir=out)
+
+    stored = {name: spark.read.parquet(os.path.join(out, name)) for name in ("listings", "rejects")}
+    expected = {"a": jobs.listings_structured(spark, tables), "b": jobs.listings_from_text(spark, tables)}
+    for source, listings in expected.items():
+        assert _as_set(stored["listings"].where(f"source = '{source}'").drop("source")) == _as_set(listings)
+    routed = [jobs._routed(spark, tables, s).selectExpr(f"'{s}' as source", "url", "reason") for s in "ab"]
+    routed = _as_set(routed[0].union(routed[1]))
+    assert _as_set(stored["rejects"].select("source", "url", "reason")) == [r for r in routed if r[2]]
+    assert sorted(((r.source, r.url, r.reason) for r in ledger.collect()), key=repr) == routed
+    assert {(r.state, r.reason is None) for r in ledger.collect()} == {("listed", True), ("rejected", False)}
+
+
+def test_a_late_attempt_replaces_what_was_stored(spark):
+    """Rows made up for the test: a page is accepted, then an earlier answer to the same attempt arrives, then the next attempt."""
+    root, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    url = "https://b.example/en/for-sale/1"
+    page = lambda price: f"<h1>Huis</h1><b>€ {price}</b>" + " " * 1000
+    arrivals = [
+        ((2, "b", url, 1, 1, 200, None, page(100), dt.datetime(2026, 9, 2)), [100.0]),
+        ((1, "b", url, 1, 1, 429, None, "busy", dt.datetime(2026, 9, 1)), []),
+        ((3, "b", url, 1, 2, 200, None, page(200), dt.datetime(2026, 9, 3)), [200.0]),
+    ]
+    for row, prices in arrivals:
+        spark.createDataFrame([row], DETAIL_FETCHES).write.mode("append").parquet(os.path.join(root, "detail_fetches.parquet"))
+        ledger = streaming.incremental_ingest(spark, root, out_dir=out)
+        assert [r.price for r in spark.read.parquet(os.path.join(out, "listings")).collect()] == prices
+        assert ledger.count() == len(prices)
