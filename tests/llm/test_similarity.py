@@ -1,5 +1,6 @@
 """Duplicate finders against plain versions that compare everything with everything."""
 
+import random
 import re
 from itertools import combinations
 
@@ -42,12 +43,34 @@ def test_items_inside_documents(make_docs, spark):
     assert decontamination.contained_items(docs, items.limit(0)).count() == 0
 
 
-def test_later_repeats_of_lines_go(make_docs):
-    line = "one two three four five six seven eight nine ten"
-    docs = make_docs([(1, f"Head\n{line}\ntail"), (2, f"É\n{line.upper()} \nkeep"), (3, f"{line}\n{line}"), (4, None), (5, "Head\ntail")])
-    found = {r.doc_id: r for r in passage_dedup.without_repeats(docs).collect()}
-    assert {i: r.text for i, r in found.items()} == {1: f"Head\n{line}\ntail", 2: "É\nkeep", 3: "", 4: None, 5: "Head\ntail"}
-    assert [tuple(s) for s in found[2].removed] == [(2, 2 + len(line) + 1)]
+def test_later_repeats_of_passages_go(make_docs):
+    draw = random.Random(11)
+    word = lambda: "".join(draw.choices("abcdefgé", k=draw.randint(2, 7)))
+    write = lambda n: "".join(word() + draw.choice("     \n") for _ in range(n))
+    passages = [write(n) for n in (50, 60, 90, 400)] + ["the " * 200]
+    texts = {i: "".join(x for _ in range(draw.randint(1, 3)) for x in (write(draw.randint(1, 70)), draw.choice(passages).replace(" ", draw.choice([" ", "  "])))) for i in range(60)}
+    texts |= {100: None, 101: "", 102: write(500), 103: " ".join(texts[102 - 50].split()[:20]), 104: re.sub("[a-z]", lambda m: m[0].upper(), texts[7]), 105: "one", 106: "one"}
+    texts[107] = texts[102]
+    found = {r.doc_id: r for r in passage_dedup.without_repeats(make_docs([*texts.items(), (102, texts[102])])).collect()}
+    assert found[100].text is None and found[101].text == "" and found[104].text.strip() == found[107].text.strip() == ""
+
+    earlier, threes = set(), set()
+    for i, text in sorted(texts.items()):
+        spans = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", text or "")]
+        words = [text[a:b].lower() for a, b in spans]
+        removed = found[i].removed or []
+        gone = [any(r.start <= a and b <= r.end for r in removed) for a, b in spans]
+        assert "".join((found[i].text or "").split()) == "".join(text[a:b] for (a, b), out in zip(spans, gone) if not out)
+        for k in range(len(words)):
+            own = tuple(words[k : k + 3])
+            assert not all(gone[k : k + 3]) or len(own) < 3 or own in threes  # what goes was there before
+            threes.add(own)
+        for k in range(len(words) - 49):
+            if tuple(words[k : k + 50]) in earlier:  # every passage of 50 words goes, but for the phrases cut at its ends
+                assert sum(gone[k : k + 50]) >= 50 - 2 * (passage_dedup.LONGEST - 1)
+        earlier |= {tuple(words[k : k + 50]) for k in range(len(words) - 49)}
+    assert not found[102].removed and not found[103].removed and not found[106].removed
+    assert passage_dedup.without_repeats(make_docs([])).count() == 0
 
 
 def test_later_runs_of_lines_go(make_docs):
