@@ -24,11 +24,12 @@ from proplake.functions.urls import canonical_url as _canonical_url
 from proplake.functions.urls import path_fields
 from proplake.operators import attempts, attributes, discovery, jsonld, listing_files, logs, market, monitoring, pricing
 from proplake.operators import text_fields as tf
-from proplake.plans.site_a import LISTING_OUT, route_site_a, split_routed
+from proplake.plans.both_sites import attempts_with_pages
+from proplake.plans.site_a import LISTING_OUT, route_site_a, routed, split_routed
 from proplake.plans.site_b import route_site_b
-from proplake.schema import LISTING_COLUMNS, TABLES
+from proplake.schema import LISTING_COLUMNS
 from proplake.sources import sinks
-from proplake.sources.tables import faulty_fetches, page_bodies, read_table, repeated_captures, sound_captures
+from proplake.sources.tables import faulty_fetches, fetch_fault, page_bodies, read_table, repeated_captures, sound_captures
 
 
 # ---- discovery ---------------------------------------------------------------
@@ -275,7 +276,7 @@ def quarantined_detail_fetches(spark: SparkSession, tables: str) -> DataFrame:
     the first rule that each breaks; copies count once."""
     out = None
     for store in ("detail_fetches", "fetch_deliveries"):
-        raw = spark.read.schema(TABLES["detail_fetches"]).parquet(os.path.join(tables, f"{store}.parquet"))
+        raw = read_table(spark, tables, store)
         bad = faulty_fetches(raw).dropDuplicates(["capture_id"]).select(F.lit(store).alias("store"), *raw.columns, "reason")
         out = bad if out is None else out.unionByName(bad)
     return out
@@ -325,6 +326,33 @@ def reject_reason_counts(spark: SparkSession, tables: str) -> DataFrame:
     return out
 
 
+def recover_listings(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Listings that the main crawl failed to get, from pages that further
+    machines delivered: source and the listing columns.
+
+    Of each URL that the main crawl holds no accepted page of, the earliest
+    acceptable delivery counts.  Its listing is appended to the site's listing
+    file and its URL logged as completed; faulty deliveries and rejects are
+    written aside with their reason."""
+    base = sinks.job_dir(spark, "recover_listings", out_dir)
+    deliveries = read_table(spark, tables, "fetch_deliveries")
+    faulty_fetches(deliveries).write.mode("overwrite").parquet(os.path.join(base, "quarantine"))
+    sound = deliveries.filter(fetch_fault().isNull() & (F.col("attempt") <= lookups.MAX_ATTEMPTS))
+    # Which attempt brought the page makes no difference here, so all count as the first.
+    pages = attempts_with_pages(sound).filter("cls = 'ok'").withColumn("attempt", F.lit(1))
+    routes = routed(attempts.attempt_slots(pages, "page", 1), 1)
+    got = attempts.resolve_fetch_attempts(read_table(spark, tables, "detail_fetches")).filter("outcome = 'ok'")
+    routes = sinks.written(routes.join(got.select("source", "url"), ["source", "url"], "left_anti"), os.path.join(base, "routed"))
+    out = None
+    for source, file in (("a", listing_files.FILE_A), ("b", listing_files.FILE_B)):
+        listings, rejects = split_routed(routes.filter(F.col("source") == source), source)
+        sinks.append_listing_lines(spark, listings, os.path.join(base, "listings"), file, os.path.join(base, f"fetched_urls_{source}.csv"))
+        rejects.write.mode("overwrite").parquet(os.path.join(base, "rejects", f"site_{source}"))
+        part = listings.select(F.lit(source).alias("source"), *LISTING_COLUMNS)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # ---- listing files --------------------------------------------------------------
 
 def _lines(spark, tables):
@@ -393,6 +421,10 @@ def combined_listings(spark: SparkSession, tables: str, out_dir: str | None = No
     return sinks.written(market.combined_listings(typed), os.path.join(base, "combined"))
 
 
+def locate_listings(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    return market.locate_listings(combined_listings(spark, tables, out_dir))
+
+
 def cross_site_price_check(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     return market.cross_site_price_check(combined_listings(spark, tables, out_dir))
 
@@ -409,6 +441,20 @@ def price_model(spark: SparkSession, tables: str, out_dir: str | None = None, fo
     return pricing.price_of_others(prepared, folds)
 
 
+def suspect_prices(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Which sale prices can't be meant; the other listings for sale are
+    written as the dataset ``cleaned``."""
+    base = sinks.job_dir(spark, "suspect_prices", out_dir)
+    listings = read_table(spark, tables, "clean_listings").filter("price_type = 'sell' and price is not null")
+    judged = sinks.written(pricing.suspect_prices(listings, price_model(spark, tables, base)), os.path.join(base, "judged"))
+    judged.filter("not suspect").drop("suspect").write.mode("overwrite").parquet(os.path.join(base, "cleaned"))
+    return judged.select("listing_id", "price", "suspect")
+
+
+def price_drivers(spark: SparkSession, tables: str) -> DataFrame:
+    return pricing.price_drivers(read_table(spark, tables, "clean_listings"))
+
+
 def price_listings(listings: DataFrame, model: str) -> DataFrame:
     """New listings with the ``predicted_price`` of a saved model."""
     return pricing.predicted_price(PipelineModel.load(model), listings).select(*listings.columns, "predicted_price")

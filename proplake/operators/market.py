@@ -80,6 +80,24 @@ def cross_site_price_check(combined: DataFrame) -> DataFrame:
     return groups.filter("listings_a > 0 and listings_b > 0").withColumn("price_ratio", ratio)
 
 
+def locate_listings(combined: DataFrame) -> DataFrame:
+    """line_id, source, postal_code, place, ``estimated`` and nearest city.
+
+    A listing without coordinates takes the median latitude and longitude of
+    those with coordinates and its postal code; without any of these it has no
+    place."""
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    middle = combined.filter(located & F.col("postal_code").isNotNull()).groupBy("postal_code").agg(
+        F.median("latitude").alias("_lat"), F.median("longitude").alias("_lon"))
+    placed = combined.join(middle, "postal_code", "left").select(
+        "line_id", "source", "postal_code",
+        F.when(located, F.col("latitude")).otherwise(F.col("_lat")).alias("latitude"),
+        F.when(located, F.col("longitude")).otherwise(F.col("_lon")).alias("longitude"),
+        F.when(located, False).when(F.col("_lat").isNotNull(), True).alias("estimated"),
+    )
+    return with_nearest_city(placed, "latitude", "longitude", "near").select(*placed.columns, "near.*")
+
+
 # The same check stated as DuckDB SQL over the combined listings, for tests.
 CROSS_SITE_PRICE_CHECK_SQL = """
 SELECT postal_code, property_type,

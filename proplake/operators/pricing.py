@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.pipeline import Pipeline
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Fields as numbers: the column, limits that keep a slip of the pen from ruling a prediction, and whether its logarithm counts.
@@ -100,3 +100,45 @@ def prepare(listings: DataFrame, coder: PipelineModel, folds: int) -> DataFrame:
     """The columns that models are fitted on.  The fold depends on the listing's id alone."""
     return coder.transform(listings).select(
         "listing_id", "price", F.log("price").alias("log_price"), F.pmod(F.xxhash64("listing_id"), F.lit(folds)).alias("fold"), "features")
+
+
+def suspect_prices(listings: DataFrame, predicted: DataFrame) -> DataFrame:
+    """``listings`` with ``suspect``: whether the price can't be meant, as it is
+    not finite, 1 euro or less, or far from ``predicted_price``."""
+    price = F.col("price")
+    impossible = F.isnan(price) | (price <= 1) | (price == float("inf"))
+    far = F.abs(F.log(price / F.col("predicted_price"))) > FAR
+    joined = listings.join(predicted.select("listing_id", "predicted_price"), "listing_id", "left")
+    return joined.withColumn("suspect", F.coalesce(impossible | far, F.lit(False))).select(*listings.columns, "suspect")
+
+
+#: What may drive a price.
+DRIVERS = ["living_area_m2", "total_area_m2", "bedrooms", "bathrooms", "facades", "building_year", "has_garage", "has_garden", "has_terrace", "has_elevator"]
+
+
+def price_drivers(listings: DataFrame) -> DataFrame:
+    """property_type, attribute, listings and rank_correlation: how steadily
+    prices rise or fall with each attribute, by Spearman's coefficient.
+
+    Listings are first counted per pair of values.  Ranks come from running
+    totals over distinct values, whose number the precision of the attribute
+    and of prices bounds, however many listings there are."""
+    sold = sales(listings).filter("property_type is not null")
+    values = F.array(*[F.struct(F.lit(name).alias("attribute"), F.col(name).cast("double").alias("x")) for name in DRIVERS])
+    group = ["property_type", "attribute"]
+    counts = sold.select("property_type", "price", F.inline(values)).groupBy(*group, "x", "price").agg(F.count(F.lit(1)).alias("n"))
+    known = counts.filter("x is not null and not isnan(x)")
+
+    def ranks(column: str) -> DataFrame:
+        own = known.groupBy(*group, column).agg(F.sum("n").alias("_n"))
+        upto = F.sum("_n").over(Window.partitionBy(*group).orderBy(column))
+        size = F.sum("_n").over(Window.partitionBy(*group))
+        return own.select(*group, column, (upto - (F.col("_n") - 1) / 2 - (size + 1) / 2).alias(f"{column}_rank"))  # from the middle
+
+    ranked = known.join(ranks("x"), [*group, "x"]).join(ranks("price"), [*group, "price"])
+    total = lambda a, b: F.sum(F.col("n") * F.col(f"{a}_rank") * F.col(f"{b}_rank"))
+    spread = F.sqrt(total("x", "x")) * F.sqrt(total("price", "price"))
+    found = ranked.groupBy(*group).agg(
+        F.sum("n").alias("listings"), F.when(spread > 0, F.least(F.greatest(total("x", "price") / spread, F.lit(-1.0)), F.lit(1.0))).alias("rank_correlation"))
+    every = sold.select("property_type").distinct().select("property_type", F.explode(F.array(*map(F.lit, DRIVERS))).alias("attribute"))
+    return every.join(found, group, "left").select(*group, F.coalesce("listings", F.lit(0)).alias("listings"), "rank_correlation")

@@ -124,6 +124,7 @@ CLEAN_LISTINGS = T.StructType([
 TABLES = {
     "clean_listings": CLEAN_LISTINGS,
     "detail_fetches": DETAIL_FETCHES,
+    "fetch_deliveries": DETAIL_FETCHES,
     "search_fetches": SEARCH_FETCHES,
     "listing_lines": LISTING_LINES,
     "completed_urls": COMPLETED_URLS,

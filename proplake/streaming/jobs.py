@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 
 from proplake import schema
 from proplake.operators import attempts, discovery, listing_files
-from proplake.plans.site_a import LISTING_OUT, parsed_page_a, routed, split_routed, with_listing_a
-from proplake.plans.site_b import parsed_page_b, with_listing_b
+from proplake.plans.both_sites import attempts_with_pages
+from proplake.plans.site_a import LISTING_OUT, routed, split_routed
 from proplake.sources import sinks
 
 
@@ -120,13 +120,7 @@ def incremental_ingest(spark: SparkSession, tables: str, out_dir: str | None = N
     ``listings`` and ``rejects`` are written from the newest routes, so a URL's
     new row replaces its old one."""
     base = sinks.job_dir(spark, "incremental_ingest", out_dir)
-    arriving = stream_table(spark, tables, "detail_fetches", max_files_per_trigger).filter(F.col("source").isin("a", "b"))
-    of = {s: F.when(F.col("source") == s, F.col("html")) for s in "ab"}
-    # Both sites' pages are located in one pass, so that each file is read once.
-    rows = attempts.classified(arriving).withColumns({"_a": parsed_page_a(of["a"]), "_b": parsed_page_b(of["b"])}).drop("html")
-    rows = with_listing_b(with_listing_a(rows, "_a", "_page_a"), "_b", "_page_b")
-    rows = rows.withColumn("page", F.when(F.col("source") == "a", F.col("_page_a")).otherwise(F.col("_page_b"))).drop("_page_a", "_page_b")
-
+    rows = attempts_with_pages(stream_table(spark, tables, "detail_fetches", max_files_per_trigger))
     log = log_changes(attempts.attempt_slots(rows, "page"), base, routed)
     routes = sinks.written(newest(log, "source", "url").filter(F.col("outcome") != "pending"), os.path.join(base, "routes"))
     parts = {s: split_routed(routes.filter(F.col("source") == s), s) for s in "ab"}

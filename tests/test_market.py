@@ -1,5 +1,6 @@
 """The dataset of both sites and what it says about prices.  All lines are made up for the tests."""
 
+import datetime as dt
 import json
 import os
 
@@ -84,3 +85,33 @@ def test_location_of_a_structured_address(spark, block, expected):
     captures = spark.createDataFrame([(i, "a", "u", i, 1, 200, None, page, None) for i, page in enumerate([*pages, pages[0]])], DETAIL_FETCHES)
     found = jsonld.jsonld_location(captures.union(captures)).collect()
     assert sorted(map(tuple, found)) == [(0, *expected), (3, *expected)]
+
+
+def test_places_of_listings_without_coordinates(spark, out_dir):
+    rows = [(FILE_A, {"postal_code": 9000, "latitude": lat, "longitude": lon, "price": lat}) for lat, lon in ((51.0, 3.0), (51.2, 3.8), (51.1, 3.5))]
+    rows += [(FILE_B, {"postal_code": 9000}), (FILE_B, {"postal_code": 9000, "latitude": 1.0}), (FILE_B, {"postal_code": 1000}), (FILE_B, {})]
+    found = {r.line_id: r for r in jobs.locate_listings(spark, lines(spark, rows, f"{out_dir}/in"), f"{out_dir}/out").collect()}
+    assert {i: (r.latitude, r.longitude, r.estimated) for i, r in found.items()} == {
+        0: (51.0, 3.0, False), 1: (51.2, 3.8, False), 2: (51.1, 3.5, False), 3: (51.1, 3.5, True), 4: (51.1, 3.5, True), 5: (None,) * 3, 6: (None,) * 3,
+    }
+    assert found[3].nearby_city == found[2].nearby_city == "Gent" and found[5].nearby_city is found[6].km_from_nearby_city is None
+
+
+def test_deliveries_fill_what_the_crawl_lacks(spark, out_dir):
+    page = lambda price: f"<h1>Huis</h1><b>€ {price}</b>" + " " * 1000
+    row = lambda i, url, attempt, status, html, source="b", day=1: (i, source, url, i, attempt, status, None if status else "reset", html, dt.datetime(2026, 9, day))
+    crawl = [row(1, "has", 1, 200, page(1)), row(2, "failed", 1, 404, "gone"), row(3, "busy", 1, 429, "busy"), row(4, "has", 1, 404, "gone", "a")]
+    deliveries = [
+        row(11, "has", 1, 200, page(2)), row(12, "failed", 5, 200, page(3), day=3), row(13, "failed", 2, 200, page(4), day=2), row(13, "failed", 2, 200, page(4), day=2),
+        row(14, "failed", 1, 200, "short"), row(15, "busy", 6, 200, page(5)), row(16, "new", 3, 200, page(6)), row(17, "new", 0, 200, page(7), day=1),
+        row(18, "has", 1, 200, "<html>" + " " * 1000, "a"), row(19, "other", 1, 200, page(8), None), row(20, "late", 1, None, None),
+    ]
+    for name, rows in (("detail_fetches", crawl), ("fetch_deliveries", deliveries)):
+        spark.createDataFrame(rows, DETAIL_FETCHES).repartition(3).write.parquet(f"{out_dir}/in/{name}.parquet")
+    found = jobs.recover_listings(spark, f"{out_dir}/in", f"{out_dir}/out")
+    assert found.columns == ["source", *LISTING_COLUMNS]
+    assert sorted((r.source, r.property_url, r.price) for r in found.collect()) == [("b", "failed", 4.0), ("b", "new", 6.0)]
+    aside = {name: spark.read.parquet(f"{out_dir}/out/{name}").collect() for name in ("quarantine", "rejects/site_a", "rejects/site_b")}
+    assert sorted(r.capture_id for r in aside["quarantine"]) == [17, 19]
+    assert [(r.url, r.reason) for r in aside["rejects/site_a"]] == [("has", "no_data")] and not aside["rejects/site_b"]
+    assert sorted(r.value for r in spark.read.text(f"{out_dir}/out/fetched_urls_b.csv").collect()) == ["failed", "new"]

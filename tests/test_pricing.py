@@ -3,6 +3,7 @@
 import math
 import random
 
+import pandas as pd
 import pytest
 
 from proplake import jobs
@@ -56,3 +57,26 @@ def test_prices_are_predicted_by_other_listings(spark, out_dir):
 def test_few_listings_have_predictions_too(spark, out_dir, n):
     found = jobs.price_model(spark, write(spark, homes(n), f"{out_dir}/in"), f"{out_dir}/out").collect()
     assert len(found) == n and all(r.predicted_price > 0 for r in found)
+
+
+def test_prices_that_cannot_be_meant(spark, out_dir):
+    rows = homes(400)
+    placeholders = {500: 1.0, 501: 0.0, 502: -5.0, 503: math.inf, 504: math.nan, 505: 0.5}
+    rows += [{**rows[1], "listing_id": i, "price": price} for i, price in placeholders.items()]
+    rows += [{**rows[1], "listing_id": 600, "price": None}, {**rows[1], "listing_id": 601, "price_type": "rent", "price": 1.0}]
+    found = {r.listing_id: r.suspect for r in jobs.suspect_prices(spark, write(spark, rows, f"{out_dir}/in"), f"{out_dir}/out").collect()}
+    assert found == {i: i % 40 == 0 or i >= 500 for i in [*range(400), *placeholders]}
+    assert spark.read.parquet(f"{out_dir}/out/cleaned").count() == 390
+
+
+def test_price_drivers_equal_plain_rank_correlations(spark, out_dir):
+    draw = random.Random(3)
+    rows = [{"listing_id": i, "property_url": "u", "price_type": "sell", "property_type": kind, "price": float(draw.randrange(1, 30)), "bedrooms": draw.choice([None, 1, 2, 3]),
+             "living_area_m2": draw.choice([math.nan, 50.5, 80.0]), "facades": 2, "has_garden": None if kind == "House" else i // 2 % 2} for i, kind in enumerate(["House", "Flat"] * 60)]
+    rows += [{"listing_id": 999, "property_url": "u", "price_type": "sell", "property_type": "Castle", "price": 5.0, "bedrooms": 9}]
+    rows += [{**rows[0], "property_type": None}, {**rows[0], "price": 0.0}, {**rows[0], "price_type": "rent"}]
+    found = {(r.property_type, r.attribute): (r.listings, r.rank_correlation) for r in jobs.price_drivers(spark, write(spark, rows, out_dir)).collect()}
+    assert len(found) == 3 * 10 and found["Castle", "bedrooms"] == (1, None) and found["House", "has_garden"] == (0, None) and found["Flat", "facades"] == (60, None)
+    for kind, attribute in (("House", "bedrooms"), ("Flat", "living_area_m2"), ("Flat", "has_garden")):
+        pairs = pd.DataFrame([(row.get(attribute), row["price"]) for row in rows[:120] if row["property_type"] == kind], dtype=float).dropna()
+        assert found[kind, attribute] == (len(pairs), pytest.approx(pairs.rank().corr().iloc[0, 1], abs=1e-12))
