@@ -50,7 +50,26 @@ def _unpacked(data: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
 
-def _sharded(shards: int, frequent) -> Callable:
+def _named(hashes: np.ndarray, names: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Rising hashes as gaps between their places in `names`, also rising, and those that it lacks.
+
+    A gap takes a byte or two, a hash eight.
+    """
+    at = np.minimum(np.searchsorted(names, hashes), len(names) - 1)
+    known = names[at] == hashes
+    return _packed(known, np.diff(at[known], prepend=0)), hashes[~known].view(np.int64)
+
+
+def _hashes(data: bytes, size: int, others: np.ndarray, names: np.ndarray) -> np.ndarray:
+    values = _unpacked(data, 2 * size - len(others))
+    known = values[:size] > 0
+    out = np.empty(size, np.uint64)
+    out[known] = names[np.cumsum(values[size:])]
+    out[~known] = others.view(np.uint64)
+    return out
+
+
+def _sharded(shards: int, frequent, names) -> Callable:
     """Rows of arrays: for each shard and block of texts, its tokens with their histories and texts."""
 
     def run(batches):
@@ -76,26 +95,30 @@ def _sharded(shards: int, frequent) -> Callable:
                         own_words, length = np.unique(word[own], return_counts=True)
                         histories, own_history = np.unique(history[own], return_inverse=True)
                         texts, own_text = np.unique(text[own], return_inverse=True)
-                        hashes = (distinct[own_words].view(np.int64), distinct[histories].view(np.int64))
-                        rows.append((shard, *hashes, len(own), _packed(length, own_history, own_text, n[own]), texts))
+                        named = *_named(distinct[own_words], names.value), *_named(distinct[histories], names.value)
+                        sizes = len(own_words), len(histories), len(own)
+                        rows.append((shard, *named, *sizes, _packed(length, own_history, own_text, n[own]), texts))
                 ids, learns = block.column("doc_id").to_numpy(zero_copy_only=False), block.column("learns").to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([r[0] for r in rows], pa.int32()),
-                        *(pa.array([r[k] for r in rows], pa.list_(pa.int64())) for k in (1, 2)),
-                        pa.array([r[3] for r in rows], pa.int32()),
-                        pa.array([r[4] for r in rows], pa.binary()),
-                        pa.array([ids[r[5]] for r in rows], pa.list_(pa.int64())),
-                        pa.array([learns[r[5]] for r in rows], pa.list_(pa.bool_())),
+                        *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate([pa.binary(), pa.list_(pa.int64())] * 2, 1)),
+                        *(pa.array([r[k] for r in rows], pa.int32()) for k in (5, 6, 7)),
+                        pa.array([r[8] for r in rows], pa.binary()),
+                        pa.array([ids[r[9]] for r in rows], pa.list_(pa.int64())),
+                        pa.array([learns[r[9]] for r in rows], pa.list_(pa.bool_())),
                     ],
-                    ["shard", "words", "histories", "events", "packed", "ids", "learns"],
+                    ["shard", "words", "rare_words", "histories", "rare_histories", "n_words", "n_histories", "events", "packed", "ids", "learns"],
                 )
 
     return run
 
 
-#: packed holds the number of events of each word, then for all events the places of history and text in their lists, and n.
-SHARD = "shard int, words array<bigint>, histories array<bigint>, events int, packed binary, ids array<bigint>, learns array<boolean>"
+#: words and histories are hashes as _named writes them.  packed holds the number of events of each word, then for all events the places of history and text in their lists, and n.
+SHARD = (
+    "shard int, words binary, rare_words array<bigint>, histories binary, rare_histories array<bigint>, "
+    "n_words int, n_histories int, events int, packed binary, ids array<bigint>, learns array<boolean>"
+)
 #: Of a text (id): its tokens, the known ones, sums of log10, and how many have a pair seen 1, 2, ... times or more than
 #: CUTOFF.  Of a history: how many pairs were seen 1, 2, ... CUTOFF + 1 times, how often those above CUTOFF were seen in
 #: all (known), and the frequency of the words of all its pairs (base).  Of a text and history: the unseen pairs (n).
@@ -104,32 +127,40 @@ FOUND = "kind int, id bigint, history bigint, often boolean, n bigint, known big
 TEXT, HISTORY, UNSEEN = range(3)
 
 
-def _looked_up(frequent, tokens: int, distinct: int) -> Callable:
+def _looked_up(frequent, names, tokens: int, distinct: int) -> Callable:
     """Count the pairs of one shard and say what they mean for each text and history."""
 
     def run(table: pa.Table) -> pa.Table:
         known, counts = frequent.value
         flat = lambda name: np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks])
-        sizes = lambda name: np.concatenate([c.value_lengths().to_numpy() for c in table.column(name).chunks]).astype(np.int64)
+        counts_of = {
+            "words": table.column("n_words").to_numpy().astype(np.int64),
+            "histories": table.column("n_histories").to_numpy().astype(np.int64),
+            "ids": np.concatenate([c.value_lengths().to_numpy() for c in table.column("ids").chunks]).astype(np.int64),
+        }
+
+        def hashes(name):
+            rows = zip(table.column(name), counts_of[name].tolist(), table.column(f"rare_{name}"))
+            return np.concatenate([_hashes(data.as_py(), size, others.values.to_numpy(zero_copy_only=False), names.value) for data, size, others in rows])
 
         events = table.column("events").to_numpy().astype(np.int64)
         parts = [[], [], [], []]
-        for data, own_words, own_events in zip(table.column("packed"), sizes("words"), events):
+        for data, own_words, own_events in zip(table.column("packed"), counts_of["words"], events):
             values = _unpacked(data.as_py(), own_words + 3 * own_events)
             for part, piece in zip(parts, np.split(values, own_words + own_events * np.arange(3))):
                 part.append(piece)
         length, history, text, n = map(np.concatenate, parts)
         del parts, part, piece, values
 
-        def in_all(places, names):
+        def in_all(places, name):
             """The places in the lists of all rows together."""
-            size = sizes(names)
+            size = counts_of[name]
             return places + np.repeat(np.cumsum(size) - size, events)
 
-        words, word = np.unique(flat("words").view(np.uint64), return_inverse=True)
+        words, word = np.unique(hashes("words"), return_inverse=True)
         word = np.repeat(word, length)
         ids, text_of = np.unique(flat("ids"), return_inverse=True)
-        histories, history_of = np.unique(flat("histories"), return_inverse=True)
+        histories, history_of = np.unique(hashes("histories").view(np.int64), return_inverse=True)
         text = in_all(text, "ids")
         learnt = n * flat("learns")[text]
         text = text_of.astype(np.int32)[text]
@@ -191,7 +222,7 @@ def kept_shares(pairs_with: dict[int, int]) -> dict[int, float]:
     return out | {CUTOFF + 1: 1 - RESERVE, CUTOFF + 2: 1 - RESERVE}
 
 
-def log_probabilities(docs: DataFrame, learns: Column, frequent: int = 8_000, shard_chars: int = 12_000_000) -> DataFrame:
+def log_probabilities(docs: DataFrame, learns: Column, frequent: int = 8_000, named: int = 300_000, shard_chars: int = 8_000_000) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of `docs` (doc_id, text).
 
     The model learns from the rows where `learns` holds.  Tokens are words, A-Z
@@ -202,7 +233,8 @@ def log_probabilities(docs: DataFrame, learns: Column, frequent: int = 8_000, sh
     words, an unknown one included, add up to 1.  Null texts are empty ones;
     rows without doc_id are left out.  Rows that repeat a doc_id are one text
     in several parts.  The pairs of the `frequent` most frequent words are
-    spread over all tasks; any number gives the same scores.
+    spread over all tasks, and up to `named` frequent ones are shuffled by
+    their place in a list that every task has; any numbers give the same scores.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), learns.alias("learns")).where("doc_id is not null")
@@ -215,9 +247,16 @@ def log_probabilities(docs: DataFrame, learns: Column, frequent: int = 8_000, sh
     order = np.argsort(known)
     hot = spark.sparkContext.broadcast((known[order], often[order]))
 
+    # The most frequent words, down to the last level of counts that still fits.
+    level = F.floor(8 * F.log2("n"))
+    by_level = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+    fit = [row.level for row, words in zip(by_level, np.cumsum([row["count"] for row in by_level])) if words <= named]
+    often_used = counts.where(level >= fit[-1] if fit else F.lit(False)).select("token").toPandas()["token"].to_numpy(np.int64)
+    names = spark.sparkContext.broadcast(np.unique(np.append(often_used.view(np.uint64), END)))
+
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    events = docs.mapInArrow(_sharded(max(1, -(-size // shard_chars)), hot), SHARD)
-    found = kept(events.groupBy("shard").applyInArrow(_looked_up(hot, total, distinct), FOUND))
+    events = docs.mapInArrow(_sharded(max(1, -(-size // shard_chars)), hot, names), SHARD)
+    found = kept(events.groupBy("shard").applyInArrow(_looked_up(hot, names, total, distinct), FOUND))
 
     histories, unseen = found.where(f"kind = {HISTORY}"), found.where(f"kind = {UNSEEN}")
     levels = histories.agg(*(F.sum(name) for name in LEVELS)).first()

@@ -42,7 +42,7 @@ def test_languages_of_unseen_texts(make_docs):
 
 def test_back_off_model_equals_plain_counting(make_docs, corpus):
     learns = F.col("doc_id") % 4 != 1
-    found = {r.doc_id: r for r in katz.log_probabilities(make_docs(corpus), learns, 3, shard_chars=5_000).collect()}
+    found = {r.doc_id: r for r in katz.log_probabilities(make_docs(corpus), learns, 3, 40, shard_chars=5_000).collect()}
     texts = {i: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for i, t in corpus}
     learnt = [i for i in texts if i % 4 != 1]
     count = Counter(w for i in learnt for w in texts[i])
