@@ -1,7 +1,9 @@
 """Prepare a corpus of documents for training: from raw texts to token ids.
 
 Each stage takes (spark, docs, tables) and returns the documents that it lets
-pass, with the columns that they came with; the last returns token ids.
+pass, with the columns that they came with; the last returns token ids.  Null
+texts pass as empty ones, but for the language stage, which removes them.  Rows
+that repeat a doc_id pass or go together.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from proplake.llm.tables import kept
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in a language that those with a `lang` teach; texts without letters go."""
+    """Documents whose language can be told by those with a `lang`; null texts and texts without letters go."""
     found = language.predict(docs, language.learn(docs))
     return docs.join(found.where(F.col("lang_pred") == language.UNKNOWN), "doc_id", "left_anti").select(docs.columns)
 

@@ -77,10 +77,12 @@ def learn(labelled: DataFrame, passages: int = 80, length: int = 300) -> Samples
     """Suffix automata of a sample of `labelled` (doc_id, text, lang).
 
     Each language's sample holds `passages` passages of up to `length`
-    characters, each from another document, picked by a hash of doc_id.  Rows
-    with a null are left out.
+    characters, each from another document and from anywhere in it, picked by
+    hashes of doc_id.  Of all languages' letters the SYMBOLS - 2 most frequent
+    ones are told apart.  Rows with a null are left out.
     """
-    passage = F.substring("text", 1, length).alias("text")  # before any row is shuffled
+    place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - length + 1, F.lit(1))) + 1
+    passage = F.substring("text", place.cast("int"), length).alias("text")  # before any row is shuffled
     rows = labelled.select("doc_id", passage, "lang").dropna().where("lang <> ''")
     counts = rows.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_n"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))

@@ -96,7 +96,8 @@ def without_repeated_runs(docs: DataFrame, run: int = 2, window: int = 1, words:
     window - 1 lines may stay at either end of a run, where the first document
     with the same fingerprint goes on differently.  n_left is
     the number of lines with words that a cut text keeps, null for others.
-    Null texts and rows without doc_id pass unchanged, as do all other columns.
+    Null texts and rows without doc_id pass unchanged, as do all other columns,
+    but for any that `docs` has by the names of the new ones.
     """
     found = repeated_lines(docs.select("doc_id", "text").where("doc_id is not null and text is not null"), run, window, words)
     found = found.select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
@@ -104,7 +105,7 @@ def without_repeated_runs(docs: DataFrame, run: int = 2, window: int = 1, words:
     removed, lines = found["_lines"], F.expr(LINES)
     text = F.when(removed.isNull(), docs["text"]).otherwise(_once(lines, lambda all_lines: _without(all_lines, removed)))
     return marked.select(
-        *(text.alias(c) if c == "text" else docs[c] for c in docs.columns),
+        *(text.alias(c) if c == "text" else docs[c] for c in docs.columns if c not in ("n_removed", "n_left")),
         F.when(removed.isNull(), 0).otherwise(F.size(removed)).alias("n_removed"),
         F.when(removed.isNotNull(), F.size(_filled(lines)) - F.size(removed)).alias("n_left"),
     )

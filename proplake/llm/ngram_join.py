@@ -182,15 +182,16 @@ def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75, frequent: int = FREQUENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id, n_links) for every row of `docs` (doc_id, text).
+    """(doc_id, n_shingles, component_id, linked_to) for every row of `docs` (doc_id, text).
 
     A document's set holds its distinct runs of `size` words, A-Z folded; one
     with fewer words has its whole sequence.  Documents link when they share at
     least `percent` % of their n-grams; component_id is the smallest doc_id
     that links lead to.  Texts that are null or without words link with nothing
-    and have component_id = doc_id.  n_links counts the links that were checked
-    to connect the component; links that add nothing to it are left out, so a
-    group of copies never becomes a list of all its pairs.  Further columns of
+    and have component_id = doc_id.  linked_to is the smallest doc_id that the
+    document was found to link with, null without any: these links alone show
+    why each document belongs to its group, and a group of copies never becomes
+    a list of all its pairs.  Further columns of
     `docs` are ignored, rows without doc_id are left out, and repeated rows count once.
     """
     spark = docs.sparkSession
@@ -235,10 +236,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75, frequen
     rest = _pairs(other.alias("x").join(mixed.alias("y"), across & _near("x", "y", percent)))
     rest = kept(rest.join(stars, ["a", "b"], "left_anti"))
     links = kept(links.union(_linked(docs, rest, size, percent)).union(copies.where("a <> b")))
-    ends = links.select(F.col("a").alias("node")).union(links.select(F.col("b").alias("node")))
-    group = components(links).join(ends.groupBy("node").agg(F.count("*").alias("n_links")), "node")
+    ends = links.select(F.col("a").alias("node"), "b").union(links.select(F.col("b").alias("node"), "a"))
+    group = components(links).join(ends.groupBy("node").agg(F.min("b").alias("linked_to")), "node")
     return described.join(group, described["doc_id"] == group["node"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "linked_to"
     )
 
 

@@ -10,22 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from proplake.llm.words import mix
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """A folder that every machine can read: the one that spark.checkpoint.dir names.
-
-    Only a session on a single machine may leave the setting out.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.startswith("local"):
-                raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
-            folder = "/tmp/checkpoints"
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+from proplake.sources.sinks import output_root
 
 
 def kept(frame: DataFrame) -> DataFrame:
@@ -34,7 +19,7 @@ def kept(frame: DataFrame) -> DataFrame:
     A lost executor costs its running tasks only, and later plans know the size.
     """
     spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/tables/{uuid.uuid4()}"
+    path = f"{output_root(spark)}/tables/{uuid.uuid4()}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

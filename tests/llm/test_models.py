@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from proplake.llm import bpe, katz, language, perplexity, quality_rules, quotations
+from proplake.llm import bpe, katz, language, line_runs, perplexity, quality_rules, quotations
 
 
 def test_encoding_equals_the_library_and_decodes(make_docs, corpus):
@@ -116,3 +116,22 @@ def test_conversations_follow_from_quotations(spark):
             1: (1, 0, None, 0, "Who comes?"), 2: (1, 1, 1, 1, "I do."), 3: (1, 2, 2, 2, "Me too."), 4: (1, 3, 1, 1, "Not me."),
             5: (5, 0, None, 0, "Eh?"), 6: (6, 0, None, 0, None), 7: (7, 0, None, 0, ""),
         }
+
+
+def test_empty_tables_give_empty_results(make_docs, spark):
+    docs = make_docs([])
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    definition = bpe.definition_file(os.environ["TOKENIZER_DIR"])
+    messages = spark.createDataFrame([], "message_id long, text string")
+    results = [
+        quality_rules.judge(docs, labels), line_runs.without_repeated_runs(docs), bpe.decode(bpe.encode(docs, definition), definition),
+        quotations.conversations(messages), perplexity.judge(docs, labels), katz.log_probabilities(docs, F.lit(True)),
+        language.predict(docs, language.learn(docs)),
+    ]
+    assert [frame.count() for frame in results] == [0] * len(results)
+
+
+def test_columns_by_the_names_of_new_ones_are_replaced(make_docs):
+    docs = make_docs([(1, "a\nb"), (2, "a\nb")]).withColumnsRenamed({"n": "n_removed", "n_chars": "n_left"})
+    found = line_runs.without_repeated_runs(docs)
+    assert len(set(found.columns)) == len(found.columns) and {r.doc_id: r.n_removed for r in found.collect()} == {1: 0, 2: 2}

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import corpus_pipeline
@@ -22,8 +23,13 @@ def test_groups_equal_those_of_all_pairs(make_docs, corpus):
             group = {i: low if g == high else g for i, g in group.items()}
     docs = make_docs([*corpus, corpus[3]])  # one row twice
     for frequent in (100_000, 5):
-        found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs, frequent=frequent).collect()}
-        assert found == {i: (len(sets[i]), group[i]) for i in sets}
+        rows = ngram_join.similar_documents(docs, frequent=frequent).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets} and len(rows) == len(sets)
+        members = Counter(group.values())
+        for r in rows:
+            assert (r.linked_to is None) == (members[r.component_id] == 1)
+            own, other = sets[r.doc_id], sets.get(r.linked_to, set())
+            assert not other or 100 * len(own & other) >= 75 * len(own | other)
 
 
 def test_no_documents(make_docs):
@@ -121,3 +127,21 @@ def test_documents_of_known_lines_go(make_docs, spark):
     assert set(left) == {1, 3, 4, 5}
     assert (left[3].text, left[3].n_chars, left[3].n_removed, left[3].row) == ("own line", 8, 7, "x")
     assert left[1].text == texts[0][1] and left[4].text is None
+
+
+def test_stages_keep_what_is_clean(make_docs, spark, tables, corpus):
+    """Each stage on odd texts, repeated ids and nulls, with the columns that come in."""
+    draw = random.Random(9)
+    write = lambda n: " ".join("".join(draw.choices("abcdefghij", k=5)) for _ in range(n))
+    item = spark.read.parquet(f"{tables}/benchmark.parquet").where("text is not null").first().text
+    clean = {i: write(80) for i in range(1, 6)}
+    docs = make_docs([*clean.items(), (10, None), (11, "12 ?!"), (12, clean[1]), (13, clean[2] + " more"), (14, f"{write(50)} {item} {write(50)}")])
+    kept_by = lambda stage: stage(spark, docs, tables)
+    assert {name for name, _ in corpus_pipeline.STAGES} == {"language", "lines", "similar documents", "benchmark", "tokens"}
+    gone = {"language": {10, 11}, "lines": {12}, "similar documents": {12, 13}, "benchmark": {14}, "tokens": set()}
+    for name, stage in corpus_pipeline.STAGES:
+        left = kept_by(stage)
+        ids = {r.doc_id for r in left.select("doc_id").collect()}
+        assert ids == {1, 2, 3, 4, 5, 10, 11, 12, 13, 14} - gone[name], name
+        assert name == "tokens" or left.columns == docs.columns
+        assert stage(spark, docs.limit(0), tables).count() == 0
