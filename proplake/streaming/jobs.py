@@ -29,13 +29,16 @@ from proplake.plans.site_a import LISTING_OUT, routed, split_routed
 from proplake.sources import sinks
 
 
-def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over the table's Parquet files (file or folder)."""
-    return (
-        spark.readStream.schema(schema.TABLES[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(os.path.join(tables, name + "*"))
-    )
+#: A batch takes waiting files up to this size.  Each batch opens and commits the state of all partitions, so their
+#: number must follow the amount of data, not the number of files that it comes in.
+BATCH_BYTES = 1 << 30
+
+
+def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over the table's Parquet files (file or folder), in batches
+    of ``BATCH_BYTES``, or of so many files if a number is given."""
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema.TABLES[name]).option(*limit).parquet(os.path.join(tables, name + "*"))
 
 
 def log_changes(grouped: DataFrame, base: str, shape=lambda batch: batch) -> DataFrame:
@@ -65,7 +68,7 @@ def newest(log: DataFrame, *keys: str) -> DataFrame:
 # ---- fetch outcomes ------------------------------------------------------------
 
 def stream_fetch_outcomes(spark: SparkSession, tables: str, out_dir: str | None = None,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each URL's fetch outcome up to date as attempt rows stream in."""
     base = sinks.job_dir(spark, "stream_fetch_outcomes", out_dir)
     arriving = attempts.classified(stream_table(spark, tables, "detail_fetches", max_files_per_trigger)).drop("html")
@@ -76,7 +79,7 @@ def stream_fetch_outcomes(spark: SparkSession, tables: str, out_dir: str | None
 # ---- discovered URLs -------------------------------------------------------------
 
 def stream_discovered_urls(spark: SparkSession, tables: str, out_dir: str | None = None,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """In-scope site-A URLs with the first time a page showed them and the
     number of distinct pages showing them."""
     base = sinks.job_dir(spark, "stream_discovered_urls", out_dir)
@@ -90,7 +93,7 @@ def stream_discovered_urls(spark: SparkSession, tables: str, out_dir: str | None
 # ---- listing-file deduplication ------------------------------------------------------
 
 def stream_dedup_listing_lines(spark: SparkSession, tables: str, out_dir: str | None = None,
-                               max_files_per_trigger: int = 1, file: str = listing_files.FILE_A) -> DataFrame:
+                               max_files_per_trigger: int | None = None, file: str = listing_files.FILE_A) -> DataFrame:
     """Deduplicate the site-A listing file continuously: of each key group its
     lowest line; late lower line_ids replace it.  Lines that are not JSON
     objects are appended to ``bad_lines``."""
@@ -110,7 +113,7 @@ def stream_dedup_listing_lines(spark: SparkSession, tables: str, out_dir: str |
 # ---- incremental ingest ------------------------------------------------------------
 
 def incremental_ingest(spark: SparkSession, tables: str, out_dir: str | None = None,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest detail captures of both sites as they arrive: source, url, state
     ('listed' or 'rejected') and reason of every resolved URL.
 

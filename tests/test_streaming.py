@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from proplake import jobs, streaming
 from proplake.schema import DETAIL_FETCHES
@@ -32,7 +33,7 @@ def test_stream_fetch_outcomes_equals_batch(spark, tables):
     root = tempfile.mkdtemp(prefix="stream-in-")
     _split(tables, "detail_fetches", 4, os.path.join(root, "detail_fetches.parquet"))
     out = tempfile.mkdtemp(prefix="stream-out-")
-    got = streaming.stream_fetch_outcomes(spark, root, out_dir=out)
+    got = streaming.stream_fetch_outcomes(spark, root, out_dir=out, max_files_per_trigger=1)
     assert _as_set(got) == _as_set(jobs.resolve_fetch_attempts(spark, tables))
 
 
@@ -40,7 +41,7 @@ def test_stream_dedup_equals_batch(spark, tables):
     root = tempfile.mkdtemp(prefix="stream-in-")
     _split(tables, "listing_lines", 3, os.path.join(root, "listing_lines.parquet"))
     out = tempfile.mkdtemp(prefix="stream-out-")
-    got = streaming.stream_dedup_listing_lines(spark, root, out_dir=out)
+    got = streaming.stream_dedup_listing_lines(spark, root, out_dir=out, max_files_per_trigger=1)
     want = jobs.dedup_export_listings(spark, tables, out_dir=tempfile.mkdtemp(prefix="dedup-"))
     assert _as_set(got) == _as_set(want)
 
@@ -54,7 +55,7 @@ def test_incremental_ingest_stores_what_the_batch_jobs_give(spark, tables):
     for arrived in (files[:2], files[2:], []):  # then a restart with nothing new
         for file in arrived:
             shutil.copy(file.path, folder)
-        ledger = streaming.incremental_ingest(spark, root, out_dir=out)
+        ledger = streaming.incremental_ingest(spark, root, out_dir=out, max_files_per_trigger=1)
 
     stored = {name: spark.read.parquet(os.path.join(out, name)) for name in ("listings", "rejects")}
     expected = {"a": jobs.listings_structured(spark, tables), "b": jobs.listings_from_text(spark, tables)}
@@ -82,3 +83,13 @@ def test_a_late_attempt_replaces_what_was_stored(spark):
         ledger = streaming.incremental_ingest(spark, root, out_dir=out)
         assert [r.price for r in spark.read.parquet(os.path.join(out, "listings")).collect()] == prices
         assert ledger.count() == len(prices)
+
+
+@pytest.mark.parametrize("job, name", [
+    ("stream_dedup_listing_lines", "listing_lines"),
+])
+def test_small_files_share_a_batch(spark, tables, job, name):
+    root, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    _split(tables, name, 5, os.path.join(root, f"{name}.parquet"))
+    assert getattr(streaming, job)(spark, root, out_dir=out).count() > 0
+    assert [d for d in os.listdir(os.path.join(out, "changes")) if d.startswith("batch=")] == ["batch=0"]
