@@ -84,7 +84,8 @@ def stream_discovered_urls(spark: SparkSession, tables: str, out_dir: str | None
     number of distinct pages showing them."""
     base = sinks.job_dir(spark, "stream_discovered_urls", out_dir)
     arriving = stream_table(spark, tables, "search_fetches", max_files_per_trigger)
-    pages = discovery.page_links(arriving.filter((F.col("source") == "a") & F.col("html").isNotNull()), "contains")
+    # Copies of a page count once below, so their ids need no state of their own.
+    pages = discovery.kept_links(arriving.filter((F.col("source") == "a") & F.col("html").isNotNull()), "contains")
     shown = discovery.drop_banned_links(discovery.explode_links(pages, keep=("capture_id", "fetched_at")))
     log = log_changes(shown.groupBy("url", "capture_id").agg(F.min("fetched_at").alias("fetched_at")), base)
     return log.groupBy("url").agg(F.min("fetched_at").alias("first_seen_at"), F.countDistinct("capture_id").alias("n_pages"))
