@@ -88,6 +88,7 @@ def test_a_late_attempt_replaces_what_was_stored(spark):
 @pytest.mark.parametrize("job, name", [
     ("stream_dedup_listing_lines", "listing_lines"),
     ("stream_discovered_urls", "search_fetches"),
+    ("stream_fetch_outcomes", "detail_fetches"),
 ])
 def test_small_files_share_a_batch(spark, tables, job, name):
     root, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
