@@ -89,6 +89,7 @@ def test_a_late_attempt_replaces_what_was_stored(spark):
     ("stream_dedup_listing_lines", "listing_lines"),
     ("stream_discovered_urls", "search_fetches"),
     ("stream_fetch_outcomes", "detail_fetches"),
+    ("incremental_ingest", "detail_fetches"),
 ])
 def test_small_files_share_a_batch(spark, tables, job, name):
     root, out = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
