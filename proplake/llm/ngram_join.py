@@ -24,6 +24,10 @@ from proplake.llm.words import blocks, distinct_per_text, mix, shingles, split_w
 FRAGMENTS = 4
 #: So many of the most frequent n-grams go last in the global order; any number gives the same links.
 FREQUENT = 100_000
+#: A sketch of a set has so many words of 64 bits; any number gives the same links.  Sets with nearly twice as many
+#: n-grams as a sketch has bits are too long for it to rule out a link.
+SKETCH_WORDS = 16
+SKETCH = [f"sketch_{k}" for k in range(SKETCH_WORDS)]
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -39,12 +43,31 @@ def _digests(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]]).view(np.int64)
 
 
+def _sketches(grams: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """The words of each document's sketch: a bit is set if an odd number of its n-grams have that place.
+
+    Sketches differ in no more bits than the sets differ in n-grams.
+    """
+    filled = np.diff(first) > 0
+    bit = np.uint64(1) << (grams & np.uint64(63))
+    word = (grams >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+    out = []
+    for k in range(SKETCH_WORDS):
+        found = np.zeros(len(filled), np.uint64)
+        if filled.any():
+            found[filled] = np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), first[:-1][filled])
+        out.append(found.view(np.int64))
+    return out
+
+
 def _described(size: int) -> Callable:
+    """(doc_id, n_shingles, digest, *SKETCH) of each document's set."""
+
     def run(batches):
         for ids, grams, first in _sets(batches, size):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(np.diff(first), pa.int64()), pa.array(_digests(grams, first))],
-                ["doc_id", "n_shingles", "digest"],
+                [pa.array(ids, pa.int64()), pa.array(np.diff(first), pa.int64()), pa.array(_digests(grams, first)), *map(pa.array, _sketches(grams, first))],
+                ["doc_id", "n_shingles", "digest", *SKETCH],
             )
 
     return run
@@ -142,6 +165,13 @@ def _near(x: str, y: str, percent: int) -> Column:
     return most * (100 + percent) >= (n_x + n_y) * percent
 
 
+def _alike(x: str, y: str, percent: int) -> Column:
+    """Whether the sketches of documents x and y let them share enough n-grams; always true for documents that link."""
+    both = F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")
+    apart = sum((F.bit_count(F.col(f"{x}.{word}").bitwiseXOR(F.col(f"{y}.{word}"))) for word in SKETCH), F.lit(0))
+    return (both - apart) * (100 + percent) >= both * (2 * percent)
+
+
 def _pairs(matches: DataFrame) -> DataFrame:
     """Distinct pairs (a, n_a, b, n_b), a < b, of rows that hold two documents x and y."""
     x, y = F.struct("x.doc_id", "x.n_shingles"), F.struct("y.doc_id", "y.n_shingles")
@@ -196,7 +226,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75, frequen
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null")
-    described = kept(docs.mapInArrow(_described(size), "doc_id bigint, n_shingles bigint, digest bigint").distinct())
+    described = kept(docs.mapInArrow(_described(size), ", ".join(f"{c} bigint" for c in ("doc_id", "n_shingles", "digest", *SKETCH))).distinct())
     first = described.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("a"))
     copies = described.join(first, ["digest", "n_shingles"]).select("a", F.col("doc_id").alias("b"))
 
@@ -223,17 +253,20 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75, frequen
     links = kept(_linked(docs, stars, size, percent))
 
     # What is left are links between different groups.  In each n-gram's list,
-    # the group with most documents is only compared with the others.
+    # the group with most documents is only compared with the others.  Families of
+    # documents that share much, but too little to link, meet in many lists; their
+    # sketches tell most of them apart before they become pairs.
     group = components(links)
     member = shared.join(group, shared["doc_id"] == group["node"], "left").select(
         *shared.columns, F.coalesce("component", "doc_id").alias("group")
     )
     sizes = member.groupBy("gram", "group").agg(F.count("*").alias("n"))
     most = sizes.groupBy("gram").agg(F.max(F.struct("n", "group")).alias("most"), F.count("*").alias("groups")).where("groups > 1")
-    mixed = kept(member.join(most.select("gram", F.col("most.group").alias("largest")), "gram"))
+    mixed = member.join(most.select("gram", F.col("most.group").alias("largest")), "gram")
+    mixed = kept(mixed.join(described.select("doc_id", *SKETCH), "doc_id"))
     other = mixed.where(F.col("group") != F.col("largest"))
     across = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.group") != F.col("y.group"))
-    rest = _pairs(other.alias("x").join(mixed.alias("y"), across & _near("x", "y", percent)))
+    rest = _pairs(other.alias("x").join(mixed.alias("y"), across & _near("x", "y", percent) & _alike("x", "y", percent)))
     rest = kept(rest.join(stars, ["a", "b"], "left_anti"))
     links = kept(links.union(_linked(docs, rest, size, percent)).union(copies.where("a <> b")))
     ends = links.select(F.col("a").alias("node"), "b").union(links.select(F.col("b").alias("node"), "a"))

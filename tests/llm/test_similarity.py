@@ -32,6 +32,20 @@ def test_groups_equal_those_of_all_pairs(make_docs, corpus):
             assert not other or 100 * len(own & other) >= 75 * len(own | other)
 
 
+def test_relatives_that_do_not_link_make_no_pairs(make_docs, monkeypatch):
+    """A family of edited copies, each of which shares about half of its n-grams with each other one."""
+    draw = random.Random(12)
+    words = [f"w{i}" for i in range(100)]
+    edited = {i: draw.sample(range(10, 90, 6), 4) for i in range(60)}
+    texts = [(i, " ".join(f"new{i}" if k in places else w for k, w in enumerate(words))) for i, places in edited.items()]
+    compared = []
+    linked = ngram_join._linked
+    monkeypatch.setattr(ngram_join, "_linked", lambda docs, pairs, *rest: compared.append(pairs.count()) or linked(docs, pairs, *rest))
+    rows = ngram_join.similar_documents(make_docs(texts), frequent=1).collect()
+    assert all(r.component_id == r.doc_id for r in rows) and len(rows) == 60
+    assert compared[0] <= 60 and compared[1] <= 10
+
+
 def test_no_documents(make_docs):
     assert ngram_join.similar_documents(make_docs([])).count() == 0
 
